@@ -114,7 +114,9 @@ def start_scoring(spark: SparkSession, source: Transport, outputs: ScoringOutput
         return deduplicated(s, dedupe_delay)
 
     if starting == "latest" and source.is_folder and not fs.exists(spark, f"{checkpoint}/commits"):
-        primer = build().writeStream.foreachBatch(lambda df, i: None) \
+        # Reading what is present into the checkpoint (and its de-duplication
+        # state) without output makes a new start skip it.
+        primer = build().writeStream.foreachBatch(lambda df, i: df.write.format("noop").mode("overwrite").save()) \
             .option("checkpointLocation", checkpoint).trigger(availableNow=True).start()
         primer.awaitTermination()
 
