@@ -96,14 +96,23 @@ def walk(X: np.ndarray, forest: dict) -> np.ndarray:
 
 
 def probabilities(X: np.ndarray, forest: dict) -> np.ndarray:
-    """Mean class-1 leaf share over the trees for each row of ``X``."""
+    """Mean class-1 leaf share over the trees for each row of ``X``.
+
+    Votes are added one tree at a time in tree order, so a row's score does
+    not depend on the batch it is in and equal rows get equal scores."""
     if X.shape[0] == 0:
         return np.zeros(0)
-    return forest["share"][walk(X, forest)].sum(axis=1) / forest["roots"].size
+    votes = forest["share"][walk(X, forest)]
+    total = np.zeros(X.shape[0])
+    for t in range(votes.shape[1]):
+        total += votes[:, t]
+    return total / votes.shape[1]
 
 
-def _matrix(batch: Tuple[pd.Series, ...]) -> np.ndarray:
-    return np.column_stack([s.to_numpy(dtype=np.float64, na_value=np.nan) for s in batch])
+def _matrix(batch) -> np.ndarray:
+    """Feature matrix of one Arrow batch (a single column arrives as a bare Series)."""
+    cols = (batch,) if isinstance(batch, pd.Series) else batch
+    return np.column_stack([s.to_numpy(dtype=np.float64, na_value=np.nan) for s in cols])
 
 
 class NodeForest:

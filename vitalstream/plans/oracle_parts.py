@@ -45,7 +45,8 @@ def scored_records() -> str:
 {forest_walk('rec', 'record_id')},
 scored AS (
   SELECT r.record_id, r.label, p.probability FROM rec r
-  JOIN (SELECT record_id, avg(share) AS probability FROM leaves GROUP BY record_id) p USING (record_id))"""
+  JOIN (SELECT record_id, sum(share ORDER BY tree_id) / count(*) AS probability FROM leaves GROUP BY record_id) p
+  USING (record_id))"""
 
 
 # Landed input records, one per broker record, with the value parsed as a JSON object or null.

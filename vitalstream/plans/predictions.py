@@ -10,7 +10,10 @@ from vitalstream.operators import metrics as M
 from vitalstream.operators import recent as RC
 from vitalstream.operators.messages import prediction_features
 from vitalstream.plans.common import decoded_predictions, forest_of, predictions, spec_of
-from vitalstream.plans.oracle_parts import decoded_predictions_cte, exact_auc_sql
+from vitalstream.plans.oracle_parts import (
+    FEATURE_FIELDS, PREDICTION_DOCS, all_features_valid, decoded_predictions_cte, exact_auc_sql, forest_walk, kind,
+    number,
+)
 from vitalstream.session import work_dir
 from vitalstream.sources import fs
 
@@ -173,6 +176,23 @@ def rescore_prediction_messages(spark: SparkSession, tables_dir: str) -> DataFra
         ((F.col("death_probability") > 0.5) != (F.col("current_probability") > 0.5)).alias("changed"))
 
 
+def _rescore_sql() -> str:
+    feats = ", ".join(number(n) for n, _, _ in FEATURE_FIELDS)
+    held = f"{kind('death_probability', False)} IN ('valid', 'nan')"
+    return f"""WITH RECURSIVE {PREDICTION_DOCS},
+src AS (SELECT "partition", "offset", {number('death_probability')} AS earlier, [{feats}]::DOUBLE[] AS x
+        FROM docs WHERE doc IS NOT NULL AND {all_features_valid()} AND {held}),
+{forest_walk('src', '"partition", "offset"')},
+p AS (SELECT "partition", "offset", sum(share ORDER BY tree_id) / count(*) AS current_probability
+      FROM leaves GROUP BY ALL)
+SELECT "partition", "offset", earlier AS earlier_probability, current_probability,
+       (earlier > 0.5) <> (current_probability > 0.5) AS changed
+FROM src JOIN p USING ("partition", "offset")"""
+
+
+RESCORE_PREDICTION_MESSAGES_SQL = _rescore_sql()
+
+
 # ---------------------------------------------------------------- keyed latest state, merged by day
 
 KEYED_COLUMNS = ["key", "messages", "partition", "offset", "predicted_death_event", "death_probability",
