@@ -9,9 +9,11 @@ its own ``batch=<n>`` sub-folder and is overwritten when the batch is replayed
 after a failure, so folder outputs are exactly-once; Kafka output is
 at-least-once.
 
-Landed copies of a broker record are dropped with a watermark-bounded
-de-duplication on (topic, partition, offset): copies share a timestamp, and
-the state kept is bounded by ``dedupe_delay`` of broker time.
+Landed copies of a broker record are dropped on (topic, partition, offset):
+within a micro-batch exactly, and across micro-batches by a de-duplication
+whose watermark runs on ingest time (the micro-batch's timestamp), so its
+state only holds ids read within ``dedupe_delay``.  Broker timestamps play no
+part, so late or replayed messages are never dropped as late.
 """
 
 from __future__ import annotations
@@ -65,9 +67,11 @@ class ScoringOutputs:
 
 
 def deduplicated(stream: DataFrame, delay: str | None = DEFAULT_DEDUPE_DELAY) -> DataFrame:
+    """Drop copies of a broker record read within ``delay`` of each other."""
     if not delay:
         return stream
-    return stream.withWatermark("timestamp", delay).dropDuplicatesWithinWatermark(RECORD_ID)
+    return stream.withColumn("__ingested", F.current_timestamp()) \
+        .withWatermark("__ingested", delay).dropDuplicatesWithinWatermark(RECORD_ID).drop("__ingested")
 
 
 def write_batch(records: DataFrame, batch_id: int, spec: RecordSpec, scorer, outputs: ScoringOutputs) -> None:
