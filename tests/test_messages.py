@@ -42,7 +42,7 @@ def _records(spark, values, keys=None, topic="t"):
 def test_reasons_for_unusable_values(spark):
     # Made-up message values for the test, one per kind of breakage.
     values = [None, "", '{"age": 1', "[1, 2]", "42", "null", '  {"age": 2}\n', '{"age": 1} trailing', "{}"]
-    df = parse_values(_records(spark, values)).orderBy("offset").select("reason").collect()
+    df = parse_values(_records(spark, values), ["age"]).orderBy("offset").select("reason").collect()
     assert [r.reason for r in df] == ["null_value", "empty_value", "not_json", "not_object", "not_object",
                                       "not_object", None, "not_json", None]
 
@@ -53,7 +53,7 @@ def test_field_states(spark):
              '{"i": null, "d": null}', '{"d": true}', '{"i": [1], "d": {"x": 1}}', '{"I": 1, "D": 1.0}',
              '{"i": 1e400, "d": -Infinity}', '{"i": 3000000000, "d": 1.0E7}']
     fields = [Field("i", 0, 0, "int", "feature", "i"), Field("d", 1, 1, "double", "feature", "d")]
-    parsed = parse_values(_records(spark, cases))
+    parsed = parse_values(_records(spark, cases), ["i", "d"])
     rows = with_field_states(parsed, fields).orderBy("offset").collect()
     kinds = [(r["kind__i"], r["kind__d"]) for r in rows]
     assert kinds == [
@@ -126,5 +126,6 @@ def test_encoded_message_omits_nulls_and_keeps_order(spark):
 
 def test_parse_object_is_case_sensitive(spark):
     df = spark.createDataFrame([('{"Age": 1, "age": 2}',)], "v string")
-    v = df.select(F.try_variant_get(J.field(J.parse_object(F.col("v")), "age"), "$", "int").alias("x")).first().x
+    v = df.select(F.try_variant_get(J.field(J.parse_object(F.col("v"), ["age"]), "age"), "$", "int")
+                  .alias("x")).first().x
     assert v == 2

@@ -1,9 +1,12 @@
 """Column expressions that read JSON message values field by field.
 
-A message value is parsed once into ``map<string, variant>``.  The variant
-keeps each field's JSON kind (number, string, boolean, null, array, object),
-so a quoted ``"75"`` is told apart from ``75``, and ``NaN`` survives parsing.
-Everything here is a built-in Spark expression, evaluated in the JVM.
+A message value is parsed once into a struct holding, as variants, only the
+fields a job reads (unknown fields are skipped by the parser, so long extra
+fields cost nothing).  The variant keeps each field's JSON kind (number,
+string, boolean, null, array, object), so a quoted ``"75"`` is told apart
+from ``75``, and ``NaN`` survives parsing.  Text that is not one JSON object
+is caught by the parser's corrupt-record column and a check of the outer
+braces.  Everything here is a built-in Spark expression, evaluated in the JVM.
 """
 
 from __future__ import annotations
@@ -24,13 +27,27 @@ def _trimmed(text: Column) -> Column:
     return F.trim(text, F.lit(_JSON_SPACE))
 
 
-def parse_object(text: Column) -> Column:
-    """``map<string, variant>`` of a JSON object text, or null when the text is
-    not exactly one JSON object (null, empty, cut off, trailing text, or JSON of
-    another kind)."""
+CORRUPT = "_corrupt_record"
+
+
+def _ddl_name(name: str) -> str:
+    return "`" + name.replace("`", "``") + "`"
+
+
+def parse_object(text: Column, names) -> Column:
+    """Struct of the named top-level fields (as variants) of a JSON object
+    text, or null when the text is not exactly one JSON object (null, empty,
+    cut off, trailing text, or JSON of another kind).  Names are case-sensitive."""
+    schema = "struct<" + ", ".join([f"{_ddl_name(n)}: variant" for n in names] + [f"{CORRUPT}: string"]) + ">"
+    parsed = F.from_json(text, schema, {"columnNameOfCorruptRecord": CORRUPT})
     t = _trimmed(text)
     looks_like_object = t.startswith("{") & t.endswith("}")
-    return F.when(looks_like_object, F.from_json(text, "map<string,variant>"))
+    return F.when(looks_like_object & parsed.isNotNull() & parsed.getField(CORRUPT).isNull(), parsed)
+
+
+def field_names(text: Column) -> Column:
+    """Distinct top-level field names of a JSON object text (null when it is not one)."""
+    return F.array_distinct(F.map_keys(F.from_json(text, "map<string,string>")))
 
 
 def value_reason(value_bytes: Column, text: Column, parsed: Column) -> Column:
@@ -50,7 +67,7 @@ def value_reason(value_bytes: Column, text: Column, parsed: Column) -> Column:
 
 def field(parsed: Column, name: str) -> Column:
     """The variant of one top-level field (case-sensitive); SQL null when absent."""
-    return F.element_at(parsed, F.lit(name))
+    return parsed.getField(name)
 
 
 def _variant_type(v: Column) -> Column:

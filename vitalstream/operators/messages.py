@@ -25,8 +25,18 @@ DEFAULT_PROBABILITY = 0.0
 
 
 def once_per_record(df: DataFrame) -> DataFrame:
-    """One row per broker record (topic, partition, offset); landed copies are identical."""
-    return df.dropDuplicates(RECORD_ID)
+    """One row per broker record (topic, partition, offset).
+
+    Rows landed twice are identical copies, and so are their projections, so
+    a plain ``distinct`` of the projected rows keeps one per record.  It runs
+    as a hash aggregation with map-side reduction; ``dropDuplicates`` on the
+    id columns would need ``first()`` of every other column, which forces a
+    sort-based aggregation.  ``df`` must keep the three id columns.
+    """
+    missing = [c for c in RECORD_ID if c not in df.columns]
+    if missing:
+        raise ValueError(f"once_per_record needs the record id columns, missing {missing}")
+    return df.distinct()
 
 
 def with_text(df: DataFrame) -> DataFrame:
@@ -35,10 +45,11 @@ def with_text(df: DataFrame) -> DataFrame:
              .withColumn("value_text", F.col("value").cast("string"))
 
 
-def parse_values(df: DataFrame) -> DataFrame:
-    """Adds ``doc`` (the value as ``map<string, variant>``, null when unusable) and
-    ``reason`` (why it is unusable: null_value, empty_value, not_json, not_object)."""
-    df = with_text(df).withColumn("doc", J.parse_object(F.col("value_text")))
+def parse_values(df: DataFrame, names) -> DataFrame:
+    """Adds ``doc`` (the named fields of the value, null when the value is
+    unusable) and ``reason`` (why it is unusable: null_value, empty_value,
+    not_json, not_object)."""
+    df = with_text(df).withColumn("doc", J.parse_object(F.col("value_text"), list(names)))
     return df.withColumn("reason", J.value_reason(F.col("value"), F.col("value_text"), F.col("doc")))
 
 
@@ -46,16 +57,18 @@ def _vcol(f: Field) -> str:
     return f"v__{f.name}"
 
 
-def with_field_states(df: DataFrame, fields, doc: str = "doc") -> DataFrame:
+def with_field_states(df: DataFrame, fields, doc: str = "doc", keep_doc: bool = False) -> DataFrame:
     """For each field adds ``kind__<name>`` (valid, missing, null, nan, fractional,
     other) and ``num__<name>`` (the JSON number as a double, NaN kept; null for
-    anything that is not a number).
+    anything that is not a number).  The parsed ``doc`` is dropped unless
+    ``keep_doc``, and so is the raw value, so later stages stay narrow.
 
     The variant of each field is projected once and its type and value are
     derived from that column, so each field is looked up and typed once.
     """
     fields = list(fields)
-    df = df.select("*", *[J.field(F.col(doc), f.name).alias(_vcol(f)) for f in fields])
+    base = [c for c in df.columns if c not in ("value", "value_text") and (keep_doc or c != doc)]
+    df = df.select(*base, *[J.field(F.col(doc), f.name).alias(_vcol(f)) for f in fields])
     staged = []
     for f in fields:
         v = F.col(_vcol(f))
@@ -63,13 +76,14 @@ def with_field_states(df: DataFrame, fields, doc: str = "doc") -> DataFrame:
             F.schema_of_variant(v).alias(f"t__{f.name}"),
             F.try_variant_get(v, "$", "double").alias(f"d__{f.name}"),
             F.is_variant_null(v).alias(f"n__{f.name}"),
+            v.isNull().alias(f"m__{f.name}"),
         ]
-    df = df.select("*", *staged)
+    df = df.select(*base, *staged)
     out = []
     for f in fields:
-        v, t, d, n = F.col(_vcol(f)), F.col(f"t__{f.name}"), F.col(f"d__{f.name}"), F.col(f"n__{f.name}")
+        t, d, n, m = (F.col(f"{p}__{f.name}") for p in ("t", "d", "n", "m"))
         is_num = t.isin("BIGINT", "INT", "SMALLINT", "TINYINT", "DOUBLE", "FLOAT") | t.startswith("DECIMAL")
-        kind = (F.when(v.isNull(), F.lit(J.MISSING))
+        kind = (F.when(m, F.lit(J.MISSING))
                 .when(n, F.lit(J.NULL))
                 .when(~is_num, F.lit(J.OTHER))
                 .when(F.isnan(d), F.lit(J.NAN)))
@@ -78,8 +92,7 @@ def with_field_states(df: DataFrame, fields, doc: str = "doc") -> DataFrame:
                     .when((d < -(2**31)) | (d > 2**31 - 1), F.lit(J.OTHER)))
         out += [kind.otherwise(F.lit(J.VALID)).alias(f"kind__{f.name}"),
                 F.when(is_num, d).alias(f"num__{f.name}")]
-    drop = [c for f in fields for c in (_vcol(f), f"t__{f.name}", f"d__{f.name}", f"n__{f.name}")]
-    return df.select("*", *out).drop(*drop)
+    return df.select(*base, *out)
 
 
 def typed(f: Field) -> Column:
@@ -101,8 +114,8 @@ def decode_inputs(df: DataFrame, spec: RecordSpec) -> DataFrame:
     the value is a JSON object), the spec fields in declared types (null when
     invalid) and ``valid`` (all features valid).  Not yet one row per record.
     """
-    parsed = parse_values(df).select("topic", "partition", "offset", "timestamp",
-                                     F.col("key_text").alias("key"), "reason", "doc")
+    parsed = parse_values(df, [f.name for f in spec.ordered]).select(
+        "topic", "partition", "offset", "timestamp", F.col("key_text").alias("key"), "reason", "doc")
     states = with_field_states(parsed, spec.ordered)
     return states.select(
         "topic", "partition", "offset", "timestamp", "key", "reason",
@@ -126,7 +139,7 @@ def scorable_inputs(df: DataFrame, spec: RecordSpec) -> DataFrame:
 
 def quarantine(df: DataFrame) -> DataFrame:
     """Landed records whose value is not a JSON object, with the reason."""
-    parsed = parse_values(df).where(F.col("reason").isNotNull())
+    parsed = parse_values(df, []).where(F.col("reason").isNotNull())
     return once_per_record(parsed.select("topic", "partition", "offset", F.col("key_text").alias("key"), "reason"))
 
 
@@ -154,7 +167,8 @@ def decode_predictions(df: DataFrame, dedupe: bool = True) -> DataFrame:
     timestamp, key, id, predicted_death_event, death_probability,
     actual_death_event, has_prediction, has_probability.
     """
-    parsed = with_text(df).withColumn("doc", J.parse_object(F.col("value_text"))) \
+    names = ["id", "predicted_death_event", "death_probability", "actual_death_event"]
+    parsed = with_text(df).withColumn("doc", J.parse_object(F.col("value_text"), names)) \
         .where(F.col("doc").isNotNull())
     pred_int = Field("predicted_death_event", 0, None, "int", "output", "predicted_death_event")
     actual_int = Field("actual_death_event", 0, None, "int", "output", "actual_death_event")
@@ -182,7 +196,8 @@ def decode_predictions(df: DataFrame, dedupe: bool = True) -> DataFrame:
 def prediction_features(df: DataFrame, spec: RecordSpec) -> DataFrame:
     """Prediction messages that carry every feature as a valid number, with the
     features typed; used to rescore earlier predictions."""
-    parsed = with_text(df).withColumn("doc", J.parse_object(F.col("value_text"))) \
+    names = [f.output_field for f in spec.features] + ["death_probability"]
+    parsed = with_text(df).withColumn("doc", J.parse_object(F.col("value_text"), names)) \
         .where(F.col("doc").isNotNull())
     prob = Field("death_probability", 0, None, "double", "output", "death_probability")
     out_fields = [Field(f.output_field, f.position, f.feature_index, f.data_type, f.role, f.output_field)
