@@ -65,6 +65,18 @@ def value_reason(value_bytes: Column, text: Column, parsed: Column) -> Column:
     )
 
 
+def with_columns_once(df, new_cols: list[Column]):
+    """``df`` plus ``new_cols``, each evaluated once per row.
+
+    The optimizer pushes a filter on a computed column below the projection
+    that computes it, substituting the expression, so an expensive parse would
+    run once in the filter and again in the projection.  Columns produced by a
+    generator (here one struct per row) are not substituted, so filters on them
+    stay above it and reuse the computed values.
+    """
+    return df.select("*", F.inline(F.array(F.struct(*new_cols))))
+
+
 def field(parsed: Column, name: str) -> Column:
     """The variant of one top-level field (case-sensitive); SQL null when absent."""
     return parsed.getField(name)

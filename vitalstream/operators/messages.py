@@ -49,14 +49,21 @@ def parse_values(df: DataFrame, names) -> DataFrame:
     """Adds ``doc`` (the named fields of the value, null when the value is
     unusable) and ``reason`` (why it is unusable: null_value, empty_value,
     not_json, not_object)."""
-    df = with_text(df).withColumn("doc", J.parse_object(F.col("value_text"), list(names)))
-    return df.withColumn("reason", J.value_reason(F.col("value"), F.col("value_text"), F.col("doc")))
+    df = with_text(df)
+    doc = J.parse_object(F.col("value_text"), list(names))
+    parsed = J.with_columns_once(df, [doc.alias("doc")])
+    return J.with_columns_once(parsed, [J.value_reason(F.col("value"), F.col("value_text"), F.col("doc"))
+                                        .alias("reason")])
 
 
 def _vcol(f: Field) -> str:
     return f"v__{f.name}"
 
 
+def staged_names(fields) -> list[str]:
+    return [f"{p}__{f.name}" for f in fields for p in ("t", "d", "n", "m")]
+
+
 def with_field_states(df: DataFrame, fields, doc: str = "doc", keep_doc: bool = False) -> DataFrame:
     """For each field adds ``kind__<name>`` (valid, missing, null, nan, fractional,
     other) and ``num__<name>`` (the JSON number as a double, NaN kept; null for
@@ -92,7 +99,7 @@ def with_field_states(df: DataFrame, fields, doc: str = "doc", keep_doc: bool =
                     .when((d < -(2**31)) | (d > 2**31 - 1), F.lit(J.OTHER)))
         out += [kind.otherwise(F.lit(J.VALID)).alias(f"kind__{f.name}"),
                 F.when(is_num, d).alias(f"num__{f.name}")]
-    return df.select(*base, *out)
+    return J.with_columns_once(df.select(*base, *staged_names(fields)), out).drop(*staged_names(fields))
 
 
 def typed(f: Field) -> Column:
@@ -168,7 +175,7 @@ def decode_predictions(df: DataFrame, dedupe: bool = True) -> DataFrame:
     actual_death_event, has_prediction, has_probability.
     """
     names = ["id", "predicted_death_event", "death_probability", "actual_death_event"]
-    parsed = with_text(df).withColumn("doc", J.parse_object(F.col("value_text"), names)) \
+    parsed = J.with_columns_once(with_text(df), [J.parse_object(F.col("value_text"), names).alias("doc")]) \
         .where(F.col("doc").isNotNull())
     pred_int = Field("predicted_death_event", 0, None, "int", "output", "predicted_death_event")
     actual_int = Field("actual_death_event", 0, None, "int", "output", "actual_death_event")
@@ -197,7 +204,7 @@ def prediction_features(df: DataFrame, spec: RecordSpec) -> DataFrame:
     """Prediction messages that carry every feature as a valid number, with the
     features typed; used to rescore earlier predictions."""
     names = [f.output_field for f in spec.features] + ["death_probability"]
-    parsed = with_text(df).withColumn("doc", J.parse_object(F.col("value_text"), names)) \
+    parsed = J.with_columns_once(with_text(df), [J.parse_object(F.col("value_text"), names).alias("doc")]) \
         .where(F.col("doc").isNotNull())
     prob = Field("death_probability", 0, None, "double", "output", "death_probability")
     out_fields = [Field(f.output_field, f.position, f.feature_index, f.data_type, f.role, f.output_field)

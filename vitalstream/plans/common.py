@@ -1,5 +1,9 @@
 """Shared inputs of the jobs: tables, record spec, saved forest and fitted model.
 
+Table reads are spread over the session's task slots when a file cannot be
+split finely enough (decoding and scoring are CPU-bound); large inputs are
+left as scanned.
+
 Loading the forest (a bounded node table, collected once and broadcast) and
 fitting the model are the expensive set-up steps, so both are kept per Spark
 application and data folder and shared by the jobs of one process.
@@ -11,6 +15,7 @@ from pyspark.sql import DataFrame, SparkSession
 
 from vitalstream.operators.forest import NodeForest
 from vitalstream.operators.messages import decode_predictions
+from vitalstream.session import spread
 from vitalstream.sources.tables import read_spec, read_table
 from vitalstream.spec import RecordSpec
 
@@ -45,15 +50,15 @@ def forest_of(spark: SparkSession, tables_dir: str) -> NodeForest:
 
 
 def records(spark: SparkSession, tables_dir: str) -> DataFrame:
-    return read_table(spark, tables_dir, RECORDS)
+    return spread(read_table(spark, tables_dir, RECORDS))
 
 
 def inputs(spark: SparkSession, tables_dir: str) -> DataFrame:
-    return read_table(spark, tables_dir, INPUTS)
+    return spread(read_table(spark, tables_dir, INPUTS))
 
 
 def predictions(spark: SparkSession, tables_dir: str) -> DataFrame:
-    return read_table(spark, tables_dir, PREDICTIONS)
+    return spread(read_table(spark, tables_dir, PREDICTIONS))
 
 
 def decoded_predictions(spark: SparkSession, tables_dir: str) -> DataFrame:

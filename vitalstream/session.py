@@ -99,3 +99,21 @@ def ship_package(spark: SparkSession) -> None:
                     zf.write(full, os.path.relpath(full, os.path.dirname(pkg_dir)))
     sc.addPyFile(archive)
     _SHIPPED.add(app)
+
+
+def spread(df, min_partitions: int | None = None):
+    """Spread rows over at least the session's task slots before CPU-heavy work.
+
+    A scan yields one task per file split; a file with a single large row
+    group cannot be split, so its rows would be decoded by one task.  When
+    the plan has fewer partitions than ``min_partitions`` (default: the
+    session's default parallelism) the rows are repartitioned round-robin;
+    otherwise, as with any large input, ``df`` is returned unchanged.
+
+    Call it on a scan or a micro-batch, not on a plan with a shuffle: with
+    adaptive execution, counting a shuffled plan's partitions runs the shuffle.
+    """
+    target = min_partitions or df.sparkSession.sparkContext.defaultParallelism
+    if df.isStreaming:
+        return df
+    return df.repartition(target) if df.rdd.getNumPartitions() < target else df

@@ -25,6 +25,7 @@ from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
 
 from vitalstream.operators.messages import RECORD_ID, encode_prediction, quarantine, scorable_inputs
+from vitalstream.session import spread
 from vitalstream.sources import fs
 from vitalstream.sources.transport import Transport, land, read_stream
 from vitalstream.spec import RecordSpec
@@ -77,7 +78,7 @@ def deduplicated(stream: DataFrame, delay: str | None = DEFAULT_DEDUPE_DELAY) ->
 def write_batch(records: DataFrame, batch_id: int, spec: RecordSpec, scorer, outputs: ScoringOutputs) -> None:
     """Score one micro-batch (or a whole landed table) and write every output."""
     label = f"{batch_id:012d}"
-    records = records.persist()
+    records = spread(records).persist()
     scored = score_records(records, spec, scorer).persist()
     try:
         messages = scored.select(
