@@ -6,7 +6,7 @@ import numpy as np
 import pytest
 from pyspark.sql import functions as F
 
-from vitalstream.operators.forest import NodeForest, probabilities, walk
+from vitalstream.operators.forest import NodeForest, feature_importance, probabilities, walk
 from vitalstream.operators import training as TR
 from vitalstream.spec import RecordSpec
 
@@ -111,3 +111,8 @@ def test_node_rows_of_a_fitted_model_score_like_the_model(spark, scratch):
     reloaded = TR.load_model(path)
     again = TR.score_with_model(reloaded, df).select("record_id", F.col("probability_1").alias("q"))
     assert {r.record_id: r.probability_1 for r in theirs.collect()} == {r.record_id: r.q for r in again.collect()}
+
+    imp = {r.feature_index: r.importance for r in feature_importance(nodes).collect()}
+    spark_ml = TR.forest_stage(model).featureImportances.toArray()
+    for i, v in enumerate(spark_ml):
+        assert imp.get(i, 0.0) == pytest.approx(v, abs=1e-12)

@@ -17,7 +17,7 @@ from typing import Iterator, Tuple
 
 import numpy as np
 import pandas as pd
-from pyspark.sql import Column, DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from vitalstream.session import ship_package
@@ -186,3 +186,22 @@ class NodeForest:
         if prediction_col:
             out = out.withColumn(prediction_col, (F.col(probability_col) > threshold).cast("int"))
         return out
+
+
+def feature_importance(nodes: DataFrame) -> DataFrame:
+    """Mean decrease in impurity per feature index from node rows.
+
+    Per tree, each internal node adds gain x rows reaching it to its split
+    feature; each tree's totals are scaled to sum to 1, summed over the trees
+    and scaled again.  Columns: feature_index, importance.
+    """
+    internal = nodes.dropDuplicates(["tree_id", "node_id"]).where(F.col("left_child") >= 0)
+    per = internal.groupBy("tree_id", F.col("split.feature_index").alias("feature_index")) \
+        .agg(F.sum(F.col("gain") * F.col("raw_count")).alias("g"))
+    # One row per (tree, feature) of a bounded model, so these windows are small.
+    tree_total = F.sum("g").over(Window.partitionBy("tree_id"))
+    scaled = per.withColumn("g", F.when(tree_total > 0, F.col("g") / tree_total).otherwise(F.lit(0.0)))
+    summed = scaled.groupBy("feature_index").agg(F.sum("g").alias("g"))
+    total = F.sum("g").over(Window.partitionBy())
+    return summed.select("feature_index",
+                         F.when(total > 0, F.col("g") / total).otherwise(F.lit(0.0)).alias("importance"))

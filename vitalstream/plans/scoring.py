@@ -5,6 +5,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from vitalstream.operators.forest import feature_importance
 from vitalstream.operators.metrics import exact_auc
 from vitalstream.operators.records import skip_invalid
 from vitalstream.plans.common import FOREST, ID, forest_of, records, spec_of
@@ -130,3 +131,30 @@ SELECT CAST(tree_id AS INTEGER) AS tree_id, count(*) AS nodes,
        CAST(max(CASE WHEN node_id = 0 THEN raw_count END) AS BIGINT) AS root_rows,
        any_value(feat.split_features) AS split_features
 FROM n JOIN depths USING (tree_id) JOIN feat USING (tree_id) GROUP BY tree_id"""
+
+
+def forest_feature_importance(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Share of the saved forest's impurity decrease owed to each feature.
+
+    Per tree, each internal node adds gain x rows reaching it to its split
+    feature; a tree's totals are scaled to sum to 1, summed over the trees and
+    scaled again (the usual mean-decrease-in-impurity importance).  Features
+    that never split get 0.
+    """
+    spec = spec_of(spark, tables_dir)
+    imp = feature_importance(read_table(spark, tables_dir, FOREST))
+    names = spark.createDataFrame([(f.feature_index, f.name) for f in spec.features],
+                                  "feature_index int, feature string")
+    return names.join(imp, "feature_index", "left").select(
+        F.col("feature_index").cast("int"), "feature", F.coalesce("importance", F.lit(0.0)).alias("importance"))
+
+
+FOREST_FEATURE_IMPORTANCE_SQL = """
+WITH n AS (SELECT DISTINCT * FROM forest_nodes WHERE left_child >= 0),
+per AS (SELECT tree_id, split.feature_index AS f, sum(gain * raw_count) AS g FROM n GROUP BY ALL),
+scaled AS (SELECT f, CASE WHEN sum(g) OVER (PARTITION BY tree_id) > 0
+                          THEN g / sum(g) OVER (PARTITION BY tree_id) ELSE 0 END AS g FROM per),
+summed AS (SELECT f, sum(g) AS g FROM scaled GROUP BY f),
+imp AS (SELECT f, CASE WHEN sum(g) OVER () > 0 THEN g / sum(g) OVER () ELSE 0 END AS importance FROM summed)
+SELECT CAST(r.feature_index AS INTEGER) AS feature_index, r.name AS feature, COALESCE(imp.importance, 0.0) AS importance
+FROM record_fields r LEFT JOIN imp ON imp.f = r.feature_index WHERE r.role = 'feature'"""
