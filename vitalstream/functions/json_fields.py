@@ -16,10 +16,8 @@ from pyspark.sql import functions as F
 
 # JSON white space, trimmed before checking that a value is one object.
 _JSON_SPACE = " \t\n\r"
-_NUMBER_KINDS = ("BIGINT", "INT", "SMALLINT", "TINYINT", "DOUBLE", "FLOAT")
-_INT_MIN, _INT_MAX = -(2**31), 2**31 - 1
 
-# Field states reported by ``field_kind``.
+# Field states reported by ``vitalstream.operators.messages.with_field_states``.
 VALID, MISSING, NULL, NAN, FRACTIONAL, OTHER = "valid", "missing", "null", "nan", "fractional", "other"
 
 
@@ -80,45 +78,3 @@ def with_columns_once(df, new_cols: list[Column]):
 def field(parsed: Column, name: str) -> Column:
     """The variant of one top-level field (case-sensitive); SQL null when absent."""
     return parsed.getField(name)
-
-
-def _variant_type(v: Column) -> Column:
-    return F.schema_of_variant(v)
-
-
-def is_number(v: Column) -> Column:
-    t = _variant_type(v)
-    return t.isin(*_NUMBER_KINDS) | t.startswith("DECIMAL")
-
-
-def as_double(v: Column) -> Column:
-    """The field as a double when it is a JSON number (NaN kept), else null."""
-    return F.when(is_number(v), F.try_variant_get(v, "$", "double"))
-
-
-def field_kind(v: Column, integral: bool) -> Column:
-    """State of one field: valid, missing, null, nan, fractional or other.
-
-    A field is valid when it is a JSON number and, for integral fields, a whole
-    number within the int range (``1.0`` is 1).  Quoted numbers, booleans,
-    arrays and objects are ``other``.
-    """
-    d = as_double(v)
-    kind = (
-        F.when(v.isNull(), F.lit(MISSING))
-        .when(F.is_variant_null(v), F.lit(NULL))
-        .when(~is_number(v), F.lit(OTHER))
-        .when(F.isnan(d), F.lit(NAN))
-    )
-    if integral:
-        kind = (
-            kind.when((F.abs(d) == float("inf")) | (d != F.floor(d)), F.lit(FRACTIONAL))
-            .when((d < _INT_MIN) | (d > _INT_MAX), F.lit(OTHER))
-        )
-    return kind.otherwise(F.lit(VALID))
-
-
-def typed_value(v: Column, integral: bool, spark_type: str) -> Column:
-    """The field cast to its declared type when valid, else null."""
-    d = as_double(v)
-    return F.when(field_kind(v, integral) == VALID, d.cast(spark_type))

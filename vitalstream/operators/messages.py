@@ -132,22 +132,25 @@ def decode_inputs(df: DataFrame, spec: RecordSpec) -> DataFrame:
     )
 
 
-def scorable_inputs(df: DataFrame, spec: RecordSpec) -> DataFrame:
+def scorable_inputs(df: DataFrame, spec: RecordSpec, dedupe: bool = True) -> DataFrame:
     """Usable input records whose features are all valid, one row per record,
-    with the label renamed to its output field name."""
+    with the label renamed to its output field name.  ``dedupe=False`` is for
+    micro-batches whose stream already dropped copies."""
     label = spec.label
     cols = ["topic", "partition", "offset", "timestamp", "key"] + [f.name for f in spec.ordered if f.role != "label"]
     decoded = decode_inputs(df, spec).where("valid")
     sel = [F.col(c) for c in cols]
     if label is not None:
         sel.append(F.col(label.name).alias(label.output_field))
-    return once_per_record(decoded.select(*sel))
+    out = decoded.select(*sel)
+    return once_per_record(out) if dedupe else out
 
 
-def quarantine(df: DataFrame) -> DataFrame:
+def quarantine(df: DataFrame, dedupe: bool = True) -> DataFrame:
     """Landed records whose value is not a JSON object, with the reason."""
     parsed = parse_values(df, []).where(F.col("reason").isNotNull())
-    return once_per_record(parsed.select("topic", "partition", "offset", F.col("key_text").alias("key"), "reason"))
+    out = parsed.select("topic", "partition", "offset", F.col("key_text").alias("key"), "reason")
+    return once_per_record(out) if dedupe else out
 
 
 def encode_prediction(spec: RecordSpec, key: str = "key", prediction: str = "predicted_death_event",

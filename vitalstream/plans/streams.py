@@ -129,7 +129,7 @@ def holdout_replay_scoring(spark: SparkSession, tables_dir: str) -> DataFrame:
     return spark.read.parquet(path)
 
 
-def scheduled_retrain_and_serve(spark: SparkSession, tables_dir: str, timeout_s: float = 1800.0) -> DataFrame:
+def scheduled_retrain_and_serve(spark: SparkSession, tables_dir: str) -> DataFrame:
     """The whole chain in scheduler order: split, train and save the forest,
     start the scorer on the input topic with the saved model, publish the
     holdout to the topic, wait until every message is scored, stop the scorer.

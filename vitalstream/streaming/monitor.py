@@ -66,8 +66,12 @@ def start_last_n(spark: SparkSession, predictions: DataFrame, snapshot_path: str
     def process(batch: DataFrame, batch_id: int) -> None:
         batch = batch.persist()
         try:
+            # Counting reads every partition; with no rows the last snapshot stands.
+            got = batch.count()
+            if got == 0:
+                return
             prev = _previous(spark, snapshot_path, batch_id)
-            fresh = last_n(decode_predictions(batch), n).select(*LAST_N_COLUMNS)
+            fresh = last_n(decode_predictions(batch, dedupe=dedupe_delay is None), n).select(*LAST_N_COLUMNS)
             merged = fresh if prev is None else fresh.unionByName(spark.read.parquet(prev).select(*LAST_N_COLUMNS))
             target = f"{snapshot_path}/{_label(batch_id)}"
             last_n(merged, n).select(*LAST_N_COLUMNS).write.mode("overwrite").parquet(target)
@@ -75,7 +79,8 @@ def start_last_n(spark: SparkSession, predictions: DataFrame, snapshot_path: str
             if totals_path:
                 prev_t = _previous(spark, totals_path, batch_id)
                 before = 0 if prev_t is None else spark.read.parquet(prev_t).first()["messages"]
-                got = batch.select("topic", "partition", "offset").distinct().count()
+                if dedupe_delay is None:
+                    got = batch.select("topic", "partition", "offset").distinct().count()
                 t_target = f"{totals_path}/{_label(batch_id)}"
                 spark.createDataFrame([(int(before) + got,)], "messages long").write.mode("overwrite").parquet(t_target)
                 keep_two(totals_path, t_target)

@@ -34,7 +34,7 @@ DEFAULT_DEDUPE_DELAY = "24 hours"
 SCORED_COLUMNS = ["partition", "offset", "key"]
 
 
-def score_records(records: DataFrame, spec: RecordSpec, scorer) -> DataFrame:
+def score_records(records: DataFrame, spec: RecordSpec, scorer, dedupe: bool = True) -> DataFrame:
     """Decode, validate and score landed input records (batch or micro-batch).
 
     One row per broker record whose value is a JSON object with every feature
@@ -42,7 +42,7 @@ def score_records(records: DataFrame, spec: RecordSpec, scorer) -> DataFrame:
     fields, predicted_death_event, death_probability, the actual label under
     its output name, and ``value``: the prediction message text.
     """
-    valid = scorable_inputs(records, spec)
+    valid = scorable_inputs(records, spec, dedupe=dedupe)
     scored = scorer.score(valid, spec.feature_names, probability_col="death_probability",
                           prediction_col="predicted_death_event")
     return scored.withColumn("value", encode_prediction(spec))
@@ -75,11 +75,18 @@ def deduplicated(stream: DataFrame, delay: str | None = DEFAULT_DEDUPE_DELAY) ->
         .withWatermark("__ingested", delay).dropDuplicatesWithinWatermark(RECORD_ID).drop("__ingested")
 
 
-def write_batch(records: DataFrame, batch_id: int, spec: RecordSpec, scorer, outputs: ScoringOutputs) -> None:
-    """Score one micro-batch (or a whole landed table) and write every output."""
+def write_batch(records: DataFrame, batch_id: int, spec: RecordSpec, scorer, outputs: ScoringOutputs,
+                streamed: bool = True) -> None:
+    """Score one micro-batch (or, with ``streamed=False``, a whole landed
+    table, whose copies are dropped here) and write every output."""
     label = f"{batch_id:012d}"
     records = spread(records).persist()
-    scored = score_records(records, spec, scorer).persist()
+    # Counting reads every partition, as the stream's de-duplication state
+    # requires; a batch with no rows writes nothing.
+    if records.count() == 0:
+        records.unpersist()
+        return
+    scored = score_records(records, spec, scorer, dedupe=not streamed).persist()
     try:
         messages = scored.select(
             F.col("key"), F.col("value"), F.lit(outputs.predictions.topic).alias("topic"),
@@ -96,7 +103,8 @@ def write_batch(records: DataFrame, batch_id: int, spec: RecordSpec, scorer, out
                           F.current_timestamp().alias("scored_at")) \
                 .write.mode("overwrite").parquet(f"{outputs.scored_path}/batch={label}")
         if outputs.quarantine_path:
-            quarantine(records).write.mode("overwrite").parquet(f"{outputs.quarantine_path}/batch={label}")
+            quarantine(records, dedupe=not streamed).write.mode("overwrite") \
+                .parquet(f"{outputs.quarantine_path}/batch={label}")
     finally:
         scored.unpersist()
         records.unpersist()
@@ -126,7 +134,7 @@ def start_scoring(spark: SparkSession, source: Transport, outputs: ScoringOutput
         primer.awaitTermination()
 
     writer = build().writeStream.foreachBatch(
-        lambda df, batch_id: write_batch(df, batch_id, spec, scorer, outputs)) \
+        lambda df, batch_id: write_batch(df, batch_id, spec, scorer, outputs, streamed=dedupe_delay is not None)) \
         .option("checkpointLocation", checkpoint)
     if trigger:
         writer = writer.trigger(**trigger)
