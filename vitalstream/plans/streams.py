@@ -16,7 +16,7 @@ from vitalstream.operators.recent import chart_series
 from vitalstream.plans.common import ID, forest_of, spec_of
 from vitalstream.plans.model import fitted_model, holdout_messages, written_split
 from vitalstream.plans.scoring import _scored
-from vitalstream.session import work_dir
+from vitalstream.session import query_session, work_dir
 from vitalstream.sources import fs
 from vitalstream.sources.transport import Transport, publish, read_stream
 from vitalstream.spec import RecordSpec
@@ -32,10 +32,11 @@ AVAILABLE_NOW = {"availableNow": True}
 
 
 def read_input_stream(spark: SparkSession, source: Transport, out_dir: str, starting: str = "earliest",
-                      max_per_trigger: int | None = None) -> DataFrame:
+                      max_per_trigger: int | None = None,
+        state_partitions: int | None = None) -> DataFrame:
     """Subscribe to the input topic, tolerate lost offsets, and land each broker
     record once with key and value as text; returns the landed rows."""
-    stream = deduplicated(read_stream(spark, source, starting=starting, max_per_trigger=max_per_trigger))
+    stream = deduplicated(read_stream(query_session(spark, state_partitions), source, starting=starting, max_per_trigger=max_per_trigger))
     rows = stream.select("partition", "offset", F.col("key").cast("string").alias("key"),
                          F.col("value").cast("string").alias("value"), "timestamp")
     q = rows.writeStream.format("parquet").option("path", f"{out_dir}/rows") \
@@ -45,10 +46,11 @@ def read_input_stream(spark: SparkSession, source: Transport, out_dir: str, star
 
 
 def write_prediction_stream(spark: SparkSession, source: Transport, out_dir: str,
-                            max_per_trigger: int | None = None) -> DataFrame:
+                            max_per_trigger: int | None = None,
+        state_partitions: int | None = None) -> DataFrame:
     """Append each prediction record's key and value, unchanged, to a folder
     sink (exactly once through the file sink's log); returns the sink's rows."""
-    stream = deduplicated(read_stream(spark, source, max_per_trigger=max_per_trigger))
+    stream = deduplicated(read_stream(query_session(spark, state_partitions), source, max_per_trigger=max_per_trigger))
     q = stream.select("key", "value").writeStream.format("parquet").outputMode("append") \
         .option("path", f"{out_dir}/sink").option("checkpointLocation", f"{out_dir}/checkpoint") \
         .trigger(**AVAILABLE_NOW).start()
@@ -67,12 +69,13 @@ def scoring_outputs(out_dir: str, quarantine: bool = True) -> ScoringOutputs:
 
 
 def run_scoring(spark: SparkSession, source: Transport, scorer, spec: RecordSpec, out_dir: str, *,
-                starting: str = "earliest", max_per_trigger: int | None = None) -> ScoringOutputs:
+                starting: str = "earliest", max_per_trigger: int | None = None,
+                state_partitions: int | None = None) -> ScoringOutputs:
     """Run the scoring stream over what the topic holds now (resuming from the
     checkpoint under ``out_dir`` when there is one) and stop cleanly."""
     outputs = scoring_outputs(out_dir)
     q = start_scoring(spark, source, outputs, scorer, spec, f"{out_dir}/checkpoint", starting=starting,
-                      max_per_trigger=max_per_trigger, trigger=AVAILABLE_NOW)
+                      max_per_trigger=max_per_trigger, trigger=AVAILABLE_NOW, state_partitions=state_partitions)
     run_available(q)
     return outputs
 
@@ -94,10 +97,11 @@ def _scored_schema(spec: RecordSpec) -> list[tuple[str, str]]:
 
 
 def score_message_stream(spark: SparkSession, source: Transport, forest: NodeForest, spec: RecordSpec,
-                         out_dir: str) -> DataFrame:
+                         out_dir: str, state_partitions: int | None = None) -> DataFrame:
     """Score the input topic as a stream with the saved forest; returns the
     scored rows (the prediction messages are in ``out_dir/predictions``)."""
-    return scored_rows(spark, run_scoring(spark, source, forest, spec, out_dir), spec)
+    return scored_rows(spark, run_scoring(spark, source, forest, spec, out_dir, state_partitions=state_partitions),
+                       spec)
 
 
 def stream_quarantine(spark: SparkSession, outputs: ScoringOutputs) -> DataFrame:
@@ -116,7 +120,8 @@ def holdout_replay_scoring(spark: SparkSession, tables_dir: str) -> DataFrame:
     msgs = holdout_messages(spark, tables_dir, as_floats=True).persist()
     topic = Transport.folder(f"{base}/input", "clinical_input")
     publish(msgs.select(F.col("msg_key").alias("key"), "value"), topic)
-    streamed = score_message_stream(spark, topic, forest, spec, f"{base}/run")
+    streamed = score_message_stream(spark, topic, forest, spec, f"{base}/run",
+                                    state_partitions=spark.sparkContext.defaultParallelism)
     keys = msgs.select(ID, F.col("msg_key"))
     batch = _scored(spark, tables_dir).select(ID, F.col("probability").alias("batch_probability"))
     out = streamed.select(F.col("key").alias("msg_key"), F.col("death_probability").alias("stream_probability"),
@@ -146,7 +151,8 @@ def scheduled_retrain_and_serve(spark: SparkSession, tables_dir: str) -> DataFra
     spark.createDataFrame([], "key binary, value binary").write.mode("overwrite").parquet(f"{topic.path}/batch=empty")
     outputs = scoring_outputs(f"{base}/run")
     q = start_scoring(spark, topic, outputs, scorer, spec, f"{base}/run/checkpoint",
-                      trigger={"processingTime": "1 second"})
+                      trigger={"processingTime": "1 second"},
+                      state_partitions=spark.sparkContext.defaultParallelism)
     try:
         msgs = holdout_messages(spark, tables_dir).persist()
         publish(msgs.select(F.col("msg_key").alias("key"), "value"), topic)
@@ -167,10 +173,10 @@ def scheduled_retrain_and_serve(spark: SparkSession, tables_dir: str) -> DataFra
 
 
 def scoring_latency(spark: SparkSession, source: Transport, forest: NodeForest, spec: RecordSpec,
-                    out_dir: str) -> DataFrame:
+                    out_dir: str, state_partitions: int | None = None) -> DataFrame:
     """Per scored message: input broker timestamp, time its prediction was
     written and the latency in seconds between them."""
-    run_scoring(spark, source, forest, spec, out_dir)
+    run_scoring(spark, source, forest, spec, out_dir, state_partitions=state_partitions)
     rows = read_outputs(spark, f"{out_dir}/scored")
     return rows.select("partition", "offset", "key", "input_timestamp", "scored_at",
                        ((F.unix_micros("scored_at") - F.unix_micros("input_timestamp")) / 1e6)
@@ -181,10 +187,11 @@ def scoring_latency(spark: SparkSession, source: Transport, forest: NodeForest,
 
 
 def stream_last_n(spark: SparkSession, source: Transport, out_dir: str, n: int = 50,
-                  max_per_trigger: int | None = None, totals: bool = False) -> DataFrame:
+                  max_per_trigger: int | None = None, totals: bool = False,
+        state_partitions: int | None = None) -> DataFrame:
     """Keep the latest ``n`` prediction messages across micro-batches; returns
     the final snapshot."""
-    stream = read_stream(spark, source, max_per_trigger=max_per_trigger)
+    stream = read_stream(query_session(spark, state_partitions), source, max_per_trigger=max_per_trigger)
     q = MON.start_last_n(spark, stream, f"{out_dir}/snapshot", f"{out_dir}/checkpoint", n=n,
                          trigger=AVAILABLE_NOW, totals_path=f"{out_dir}/totals" if totals else None)
     run_available(q)
@@ -192,11 +199,13 @@ def stream_last_n(spark: SparkSession, source: Transport, out_dir: str, n: int =
 
 
 def monitor_recent_predictions(spark: SparkSession, source: Transport, out_dir: str, n: int = 50,
-                               max_per_trigger: int | None = None) -> DataFrame:
+                               max_per_trigger: int | None = None,
+        state_partitions: int | None = None) -> DataFrame:
     """The monitor's view: the latest ``n`` predictions numbered by arrival
     beside their actual outcomes, with the two chart series; the running
     total of messages received is kept in ``out_dir/totals``."""
-    snap = stream_last_n(spark, source, out_dir, n=n, max_per_trigger=max_per_trigger, totals=True)
+    snap = stream_last_n(spark, source, out_dir, n=n, max_per_trigger=max_per_trigger, totals=True,
+                         state_partitions=state_partitions)
     series = chart_series(MON.numbered(snap))
     return series.select("position", "partition", "offset", "id", "predicted_death_event", "death_probability",
                          "actual_death_event", "actual_filled", "above_threshold")
@@ -207,9 +216,10 @@ def received_total(spark: SparkSession, out_dir: str) -> int:
 
 
 def stream_message_count(spark: SparkSession, sources: list[Transport], out_dir: str,
-                         max_per_trigger: int | None = None) -> DataFrame:
+                         max_per_trigger: int | None = None,
+        state_partitions: int | None = None) -> DataFrame:
     """Running total of broker records received per topic, malformed ones included."""
-    streams = [read_stream(spark, s, max_per_trigger=max_per_trigger) for s in sources]
+    streams = [read_stream(query_session(spark, state_partitions), s, max_per_trigger=max_per_trigger) for s in sources]
     union = streams[0]
     for s in streams[1:]:
         union = union.unionByName(s)
@@ -220,18 +230,20 @@ def stream_message_count(spark: SparkSession, sources: list[Transport], out_dir:
 
 
 def stream_confusion_counts(spark: SparkSession, source: Transport, out_dir: str,
-                            max_per_trigger: int | None = None) -> DataFrame:
+                            max_per_trigger: int | None = None,
+        state_partitions: int | None = None) -> DataFrame:
     """Predicted against actual counts maintained as the prediction stream runs."""
-    q = MON.start_confusion_counts(spark, read_stream(spark, source, max_per_trigger=max_per_trigger),
+    q = MON.start_confusion_counts(spark, read_stream(query_session(spark, state_partitions), source, max_per_trigger=max_per_trigger),
                                    f"{out_dir}/snapshot", f"{out_dir}/checkpoint", trigger=AVAILABLE_NOW)
     run_available(q)
     return MON.read_latest_snapshot(spark, f"{out_dir}/snapshot")
 
 
 def stream_latest_per_key(spark: SparkSession, source: Transport, out_dir: str,
-                          max_per_trigger: int | None = None) -> DataFrame:
+                          max_per_trigger: int | None = None,
+        state_partitions: int | None = None) -> DataFrame:
     """Latest prediction per message key, kept as keyed streaming state."""
-    q = MON.start_latest_per_key(spark, read_stream(spark, source, max_per_trigger=max_per_trigger),
+    q = MON.start_latest_per_key(spark, read_stream(query_session(spark, state_partitions), source, max_per_trigger=max_per_trigger),
                                  f"{out_dir}/changes", f"{out_dir}/checkpoint", trigger=AVAILABLE_NOW)
     run_available(q)
     return MON.read_latest_per_key(spark, f"{out_dir}/changes")

@@ -117,3 +117,18 @@ def spread(df, min_partitions: int | None = None):
     if df.isStreaming:
         return df
     return df.repartition(target) if df.rdd.getNumPartitions() < target else df
+
+
+def query_session(spark: SparkSession, state_partitions: int | None = None) -> SparkSession:
+    """The session to start a streaming query in.
+
+    A stateful streaming query keeps one state store per shuffle partition,
+    fixed when its checkpoint is created.  With ``state_partitions`` the query
+    runs in a child session (same SparkContext, own SQL settings) with that
+    many partitions, leaving the caller's session unchanged.
+    """
+    if not state_partitions:
+        return spark
+    child = spark.newSession()
+    child.conf.set("spark.sql.shuffle.partitions", str(int(state_partitions)))
+    return child

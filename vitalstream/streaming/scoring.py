@@ -25,7 +25,7 @@ from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
 
 from vitalstream.operators.messages import RECORD_ID, encode_prediction, quarantine, scorable_inputs
-from vitalstream.session import spread
+from vitalstream.session import query_session, spread
 from vitalstream.sources import fs
 from vitalstream.sources.transport import Transport, land, read_stream
 from vitalstream.spec import RecordSpec
@@ -113,20 +113,24 @@ def write_batch(records: DataFrame, batch_id: int, spec: RecordSpec, scorer, out
 def start_scoring(spark: SparkSession, source: Transport, outputs: ScoringOutputs, scorer, spec: RecordSpec,
                   checkpoint: str, *, starting: str = "earliest", max_per_trigger: int | None = None,
                   trigger: dict | None = None, dedupe_delay: str | None = DEFAULT_DEDUPE_DELAY,
-                  fail_on_data_loss: bool = False) -> StreamingQuery:
+                  fail_on_data_loss: bool = False, state_partitions: int | None = None) -> StreamingQuery:
     """Start the scoring query; it resumes from ``checkpoint`` when one exists.
 
     ``starting='latest'`` skips what the topic holds when the checkpoint is
     new (for a folder topic the checkpoint is first primed with the files
     already present).  ``trigger`` takes ``DataStreamWriter.trigger`` keywords,
     e.g. ``{"availableNow": True}`` or ``{"processingTime": "5 seconds"}``.
+    ``state_partitions`` sets the number of de-duplication state stores for a
+    new checkpoint (see ``query_session``).
     """
+    qs = query_session(spark, state_partitions)
+
     def build() -> DataFrame:
-        s = read_stream(spark, source, starting=starting, max_per_trigger=max_per_trigger,
+        s = read_stream(qs, source, starting=starting, max_per_trigger=max_per_trigger,
                         fail_on_data_loss=fail_on_data_loss)
         return deduplicated(s, dedupe_delay)
 
-    if starting == "latest" and source.is_folder and not fs.exists(spark, f"{checkpoint}/commits"):
+    if starting == "latest" and source.is_folder and not fs.exists(qs, f"{checkpoint}/commits"):
         # Reading what is present into the checkpoint (and its de-duplication
         # state) without output makes a new start skip it.
         primer = build().writeStream.foreachBatch(lambda df, i: df.write.format("noop").mode("overwrite").save()) \
