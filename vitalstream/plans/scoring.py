@@ -14,7 +14,8 @@ from vitalstream.session import work_dir
 from vitalstream.sources.tables import read_table
 
 
-def _scored(spark: SparkSession, tables_dir: str) -> DataFrame:
+def score_valid_records(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Valid records with the saved forest's probability and class."""
     spec = spec_of(spark, tables_dir)
     valid = skip_invalid(records(spark, tables_dir), spec)
     return forest_of(spark, tables_dir).score(valid, spec.feature_names, "probability", "prediction")
@@ -23,7 +24,7 @@ def _scored(spark: SparkSession, tables_dir: str) -> DataFrame:
 def batch_score_records(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Score every valid record with the saved forest and write the scored table."""
     label = spec_of(spark, tables_dir).label.name
-    out = _scored(spark, tables_dir).select(ID, F.col(label).alias("label"), "prediction", "probability")
+    out = score_valid_records(spark, tables_dir).select(ID, F.col(label).alias("label"), "prediction", "probability")
     path = f"{work_dir(spark, 'batch-score')}/scored"
     out.write.mode("overwrite").parquet(path)
     return spark.read.parquet(path)
@@ -35,7 +36,7 @@ SELECT record_id, label, CAST(probability > 0.5 AS INTEGER) AS prediction, proba
 
 def positive_probability(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Both class shares averaged over the trees, as plain double columns."""
-    s = _scored(spark, tables_dir)
+    s = score_valid_records(spark, tables_dir)
     return s.select(ID, (F.lit(1.0) - F.col("probability")).alias("probability_0"),
                     F.col("probability").alias("probability_1"))
 
@@ -63,7 +64,7 @@ FROM scored ORDER BY record_id LIMIT 10"""
 def records_auc_saved_forest(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Exact ROC AUC of the saved forest over all valid records."""
     label = spec_of(spark, tables_dir).label.name
-    return exact_auc(_scored(spark, tables_dir), "probability", label)
+    return exact_auc(score_valid_records(spark, tables_dir), "probability", label)
 
 
 RECORDS_AUC_SAVED_FOREST_SQL = scored_records() + "," + exact_auc_sql("scored", "probability", "label")

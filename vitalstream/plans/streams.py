@@ -15,7 +15,7 @@ from vitalstream.operators.forest import NodeForest
 from vitalstream.operators.recent import chart_series
 from vitalstream.plans.common import ID, forest_of, spec_of
 from vitalstream.plans.model import fitted_model, holdout_messages, written_split
-from vitalstream.plans.scoring import _scored
+from vitalstream.plans.scoring import score_valid_records
 from vitalstream.session import query_session, work_dir
 from vitalstream.sources import fs
 from vitalstream.sources.transport import Transport, publish, read_stream
@@ -123,7 +123,7 @@ def holdout_replay_scoring(spark: SparkSession, tables_dir: str) -> DataFrame:
     streamed = score_message_stream(spark, topic, forest, spec, f"{base}/run",
                                     state_partitions=spark.sparkContext.defaultParallelism)
     keys = msgs.select(ID, F.col("msg_key"))
-    batch = _scored(spark, tables_dir).select(ID, F.col("probability").alias("batch_probability"))
+    batch = score_valid_records(spark, tables_dir).select(ID, F.col("probability").alias("batch_probability"))
     out = streamed.select(F.col("key").alias("msg_key"), F.col("death_probability").alias("stream_probability"),
                           "predicted_death_event") \
         .join(keys, "msg_key").join(batch, ID, "left") \
