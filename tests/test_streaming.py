@@ -109,3 +109,23 @@ def test_write_prediction_stream_restart_adds_no_rows(spark, scratch):
     first = S.write_prediction_stream(spark, t, f"{scratch}/out", max_per_trigger=1).count()
     second = S.write_prediction_stream(spark, t, f"{scratch}/out", max_per_trigger=1).count()
     assert first == second == predictions(spark, d).select("partition", "offset").distinct().count()
+
+
+def test_stream_outputs_partition_every_record(spark, scratch):
+    d = data_dir("odd")
+    spec, forest = spec_of(spark, d), forest_of(spark, d)
+    recs = inputs(spark, d)
+    t = _land_chunks(recs, f"{scratch}/in", "clinical_input", 3)
+    out = S.run_scoring(spark, t, forest, spec, f"{scratch}/run", max_per_trigger=1)
+    ids = ["partition", "offset"]
+    scored = S.scored_rows(spark, out, spec).select(*ids)
+    rejected = S.stream_rejected(spark, out)
+    quarantined = S.stream_quarantine(spark, out).select(*ids)
+    together = scored.unionByName(rejected.select(*ids)).unionByName(quarantined)
+    distinct_records = recs.select(*ids).distinct()
+    assert together.count() == distinct_records.count()
+    assert together.distinct().count() == together.count()
+    assert together.subtract(distinct_records).count() == 0
+    from vitalstream.plans.inputs import rejected_messages
+    batch = rejected_messages(spark, d)
+    assert rejected.subtract(batch).count() == 0 and batch.subtract(rejected).count() == 0

@@ -132,20 +132,47 @@ def decode_inputs(df: DataFrame, spec: RecordSpec) -> DataFrame:
     )
 
 
-def scorable_inputs(df: DataFrame, spec: RecordSpec, dedupe: bool = True) -> DataFrame:
-    """Usable input records whose features are all valid, one row per record,
-    with the label renamed to its output field name.  ``dedupe=False`` is for
-    micro-batches whose stream already dropped copies."""
+def valid_rows(decoded: DataFrame, spec: RecordSpec) -> DataFrame:
+    """The valid rows of ``decode_inputs`` output, with the label renamed to its
+    output field name."""
     label = spec.label
     cols = ["topic", "partition", "offset", "timestamp", "key"] + [f.name for f in spec.ordered if f.role != "label"]
-    decoded = decode_inputs(df, spec).where("valid")
     sel = [F.col(c) for c in cols]
     if label is not None:
         sel.append(F.col(label.name).alias(label.output_field))
-    out = decoded.select(*sel)
+    return decoded.where("valid").select(*sel)
+
+
+def scorable_inputs(df: DataFrame, spec: RecordSpec, dedupe: bool = True) -> DataFrame:
+    """Usable input records whose features are all valid, one row per record,
+    with the label renamed to its output field name.  ``dedupe=False`` is for
+    micro-batches whose stream already dropped copies."""
+    out = valid_rows(decode_inputs(df, spec), spec)
     return once_per_record(out) if dedupe else out
 
 
+def rejected_rows(decoded: DataFrame, spec: RecordSpec) -> DataFrame:
+    """Usable rows of ``decode_inputs`` output with at least one invalid
+    feature: topic, partition, offset, key, the first invalid feature in
+    feature order, its kind (missing, null, nan, fractional or other) and how
+    many features are invalid."""
+    first_field, first_kind = F.lit(None).cast("string"), F.lit(None).cast("string")
+    for f in reversed(spec.features):
+        k = F.col(f"kind__{f.name}")
+        bad = k != J.VALID
+        first_field = F.when(bad, F.lit(f.name)).otherwise(first_field)
+        first_kind = F.when(bad, k).otherwise(first_kind)
+    n_bad = sum(((F.col(f"kind__{f.name}") != J.VALID).cast("int") for f in spec.features), F.lit(0))
+    return decoded.where(F.col("reason").isNull() & ~F.col("valid")).select(
+        "topic", "partition", "offset", "key", first_field.alias("first_bad_field"),
+        first_kind.alias("kind"), n_bad.cast("int").alias("bad_fields"))
+
+
+def unusable_rows(decoded: DataFrame) -> DataFrame:
+    """Rows of ``decode_inputs`` output whose value is not a JSON object, with the reason."""
+    return decoded.where(F.col("reason").isNotNull()).select("topic", "partition", "offset", "key", "reason")
+
+
 def quarantine(df: DataFrame, dedupe: bool = True) -> DataFrame:
     """Landed records whose value is not a JSON object, with the reason."""
     parsed = parse_values(df, []).where(F.col("reason").isNotNull())

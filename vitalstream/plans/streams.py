@@ -65,7 +65,8 @@ def write_prediction_stream(spark: SparkSession, source: Transport, out_dir: str
 def scoring_outputs(out_dir: str, quarantine: bool = True) -> ScoringOutputs:
     return ScoringOutputs(
         predictions=Transport.folder(f"{out_dir}/predictions", "clinical_predictions"),
-        scored_path=f"{out_dir}/scored", quarantine_path=f"{out_dir}/quarantine" if quarantine else None)
+        scored_path=f"{out_dir}/scored", quarantine_path=f"{out_dir}/quarantine" if quarantine else None,
+        rejected_path=f"{out_dir}/rejected" if quarantine else None)
 
 
 def run_scoring(spark: SparkSession, source: Transport, scorer, spec: RecordSpec, out_dir: str, *,
@@ -110,6 +111,15 @@ def stream_quarantine(spark: SparkSession, outputs: ScoringOutputs) -> DataFrame
     return read_outputs(spark, outputs.quarantine_path).select("partition", "offset", "key", "reason")
 
 
+def stream_rejected(spark: SparkSession, outputs: ScoringOutputs) -> DataFrame:
+    """Usable messages the scoring stream rejected, with the first invalid feature."""
+    if not outputs.rejected_path or not fs.exists(spark, outputs.rejected_path):
+        return spark.createDataFrame([], "partition int, offset bigint, key string, first_bad_field string, "
+                                         "kind string, bad_fields int")
+    return read_outputs(spark, outputs.rejected_path).select(
+        "partition", "offset", "key", "first_bad_field", "kind", "bad_fields")
+
+
 def holdout_replay_scoring(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Publish the holdout as float-formatted messages, score them through the
     checkpointed stream, and put each stream probability beside the batch

@@ -24,7 +24,10 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
 
-from vitalstream.operators.messages import RECORD_ID, encode_prediction, quarantine, scorable_inputs
+from vitalstream.operators.messages import (
+    RECORD_ID, decode_inputs, encode_prediction, once_per_record, rejected_rows, scorable_inputs, unusable_rows,
+    valid_rows,
+)
 from vitalstream.session import query_session, spread
 from vitalstream.sources import fs
 from vitalstream.sources.transport import Transport, land, read_stream
@@ -34,6 +37,13 @@ DEFAULT_DEDUPE_DELAY = "24 hours"
 SCORED_COLUMNS = ["partition", "offset", "key"]
 
 
+def score_valid(valid: DataFrame, spec: RecordSpec, scorer) -> DataFrame:
+    """Score valid decoded rows and add ``value``, the prediction message text."""
+    scored = scorer.score(valid, spec.feature_names, probability_col="death_probability",
+                          prediction_col="predicted_death_event")
+    return scored.withColumn("value", encode_prediction(spec))
+
+
 def score_records(records: DataFrame, spec: RecordSpec, scorer, dedupe: bool = True) -> DataFrame:
     """Decode, validate and score landed input records (batch or micro-batch).
 
@@ -42,10 +52,7 @@ def score_records(records: DataFrame, spec: RecordSpec, scorer, dedupe: bool = T
     fields, predicted_death_event, death_probability, the actual label under
     its output name, and ``value``: the prediction message text.
     """
-    valid = scorable_inputs(records, spec, dedupe=dedupe)
-    scored = scorer.score(valid, spec.feature_names, probability_col="death_probability",
-                          prediction_col="predicted_death_event")
-    return scored.withColumn("value", encode_prediction(spec))
+    return score_valid(scorable_inputs(records, spec, dedupe=dedupe), spec, scorer)
 
 
 def scored_columns(spec: RecordSpec) -> list[str]:
@@ -60,11 +67,13 @@ def scored_columns(spec: RecordSpec) -> list[str]:
 @dataclass(frozen=True)
 class ScoringOutputs:
     """Where a scoring run writes: the prediction topic, and optionally a
-    scored table folder and a quarantine folder."""
+    scored table folder, a quarantine folder for undecodable messages and a
+    folder for usable messages rejected for an invalid feature."""
 
     predictions: Transport
     scored_path: str | None = None
     quarantine_path: str | None = None
+    rejected_path: str | None = None
 
 
 def deduplicated(stream: DataFrame, delay: str | None = DEFAULT_DEDUPE_DELAY) -> DataFrame:
@@ -86,7 +95,12 @@ def write_batch(records: DataFrame, batch_id: int, spec: RecordSpec, scorer, out
     if records.count() == 0:
         records.unpersist()
         return
-    scored = score_records(records, spec, scorer, dedupe=not streamed).persist()
+    # One decode feeds the scored, rejected and quarantined rows.
+    decoded = decode_inputs(records, spec)
+    if not streamed:
+        decoded = once_per_record(decoded)
+    decoded = decoded.persist()
+    scored = score_valid(valid_rows(decoded, spec), spec, scorer).persist()
     try:
         messages = scored.select(
             F.col("key"), F.col("value"), F.lit(outputs.predictions.topic).alias("topic"),
@@ -103,10 +117,14 @@ def write_batch(records: DataFrame, batch_id: int, spec: RecordSpec, scorer, out
                           F.current_timestamp().alias("scored_at")) \
                 .write.mode("overwrite").parquet(f"{outputs.scored_path}/batch={label}")
         if outputs.quarantine_path:
-            quarantine(records, dedupe=not streamed).write.mode("overwrite") \
+            unusable_rows(decoded).drop("topic").write.mode("overwrite") \
                 .parquet(f"{outputs.quarantine_path}/batch={label}")
+        if outputs.rejected_path:
+            rejected_rows(decoded, spec).drop("topic").write.mode("overwrite") \
+                .parquet(f"{outputs.rejected_path}/batch={label}")
     finally:
         scored.unpersist()
+        decoded.unpersist()
         records.unpersist()
 
 
