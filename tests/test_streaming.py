@@ -129,3 +129,14 @@ def test_stream_outputs_partition_every_record(spark, scratch):
     from vitalstream.plans.inputs import rejected_messages
     batch = rejected_messages(spark, d)
     assert rejected.subtract(batch).count() == 0 and batch.subtract(rejected).count() == 0
+
+
+def test_holdout_replay_stream_equals_batch(spark):
+    from vitalstream.operators.records import skip_invalid
+    from vitalstream.plans.model import written_split
+    d = data_dir("sf0.001")
+    out = S.holdout_replay_scoring(spark, d).collect()
+    hold = spark.read.parquet(written_split(spark, d).holdout)
+    assert len(out) == skip_invalid(hold, spec_of(spark, d)).count()
+    assert all(r.stream_probability == r.batch_probability for r in out)
+    assert all(r.predicted_death_event == int(r.stream_probability > 0.5) for r in out)

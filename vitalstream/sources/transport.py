@@ -19,6 +19,8 @@ from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
+from vitalstream.sources import fs
+
 BROKER_SCHEMA = T.StructType([
     T.StructField("key", T.BinaryType()),
     T.StructField("value", T.BinaryType()),
@@ -84,11 +86,23 @@ def read_stream(spark: SparkSession, t: Transport, starting: str = "earliest",
 
 
 def _next_offset(spark: SparkSession, t: Transport) -> int:
-    """One past the largest offset already in a folder topic (0 when empty)."""
+    """One past the largest offset already in a folder topic (0 when empty).
+
+    Each publish leaves a one-row mark with its next offset in ``_marks``
+    (hidden from readers, like every name starting with an underscore), so
+    this reads one small row per earlier publish instead of the topic.  A
+    topic without marks (filled by ``land``) is scanned once.
+    """
+    marks = f"{t.path}/_marks"
     try:
+        if fs.exists(spark, marks):
+            row = spark.read.parquet(marks).agg(F.max("next_offset").alias("m")).first()
+            return 0 if row["m"] is None else int(row["m"])
+        if not fs.exists(spark, t.path):
+            return 0
         row = spark.read.schema(BROKER_SCHEMA).parquet(t.path).agg(F.max("offset").alias("m")).first()
     except Exception as e:
-        if "PATH_NOT_FOUND" in str(e) or "does not exist" in str(e) or "UNABLE_TO_INFER_SCHEMA" in str(e):
+        if "PATH_NOT_FOUND" in str(e) or "UNABLE_TO_INFER_SCHEMA" in str(e):
             return 0
         raise
     return 0 if row["m"] is None else int(row["m"]) + 1
@@ -121,9 +135,15 @@ def publish(messages: DataFrame, t: Transport, label: str | None = None) -> int:
     try:
         sent = cached.count()
         if t.is_folder:
+            spark = messages.sparkSession
             label = label or uuid.uuid4().hex[:12]
-            as_records(cached, t, _next_offset(messages.sparkSession, t)) \
-                .write.mode("overwrite").parquet(f"{t.path}/batch={label}")
+            first = _next_offset(spark, t)
+            target = f"{t.path}/batch={label}"
+            as_records(cached, t, first).write.mode("overwrite").parquet(target)
+            # Offsets run from ``first`` within each writing task.
+            top = spark.read.schema(BROKER_SCHEMA).parquet(target).agg(F.max("offset").alias("m")).first()["m"]
+            spark.createDataFrame([(first if top is None else int(top) + 1,)], "next_offset long") \
+                .write.mode("overwrite").parquet(f"{t.path}/_marks/batch={label}")
         else:
             cached.select(F.col("key").cast("binary"), F.col("value").cast("binary")) \
                 .write.format("kafka").options(**t.options).option("topic", t.topic).save()
