@@ -6,7 +6,7 @@ import numpy as np
 import pytest
 from pyspark.sql import functions as F
 
-from vitalstream.operators.forest import NodeForest, feature_importance, probabilities, walk
+from vitalstream.operators.forest import NodeForest, feature_importance, probabilities
 from vitalstream.operators import training as TR
 from vitalstream.spec import RecordSpec
 

@@ -4,7 +4,6 @@ from __future__ import annotations
 
 import math
 
-from pyspark.sql import functions as F
 
 from conftest import data_dir
 from vitalstream.operators.records import skip_invalid
