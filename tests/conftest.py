@@ -2,18 +2,14 @@
 
 from __future__ import annotations
 
-import os
 import tempfile
 
 import pytest
 
+from datafolders import data_dir
 from vitalstream.session import build_session
 
 
-def data_dir(scale: str) -> str:
-    """A folder of test tables: 'sf0.001', 'sf0.01', 'sf0.1' or 'odd' (a sibling of the scale folders)."""
-    root = os.environ["TEST_DATA_DIR"]
-    return os.path.join(root, scale)
 
 
 @pytest.fixture(scope="session")

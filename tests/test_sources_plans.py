@@ -5,7 +5,7 @@ from __future__ import annotations
 import math
 
 
-from conftest import data_dir
+from datafolders import data_dir
 from vitalstream.operators.records import skip_invalid
 from vitalstream.plans import records as P
 from vitalstream.plans.common import forest_of, inputs, records, spec_of

@@ -5,7 +5,7 @@ from __future__ import annotations
 
 from pyspark.sql import functions as F
 
-from conftest import data_dir
+from datafolders import data_dir
 from vitalstream.operators.messages import decode_predictions
 from vitalstream.operators.recent import last_n, latest_per_key
 from vitalstream.plans import streams as S
