@@ -59,3 +59,13 @@ def test_message_scoring_shuffles_once_and_narrowly(spark):
     plan = _plan(score_records(inputs(spark, d), spec, forest_of(spark, d)))
     assert plan.count("Exchange hashpartitioning") == 1
     assert "BatchEvalPython" not in plan
+
+
+def test_messages_are_parsed_once_under_filters(spark):
+    from vitalstream.operators.messages import scorable_inputs
+    d = data_dir("sf0.001")
+    plan = scorable_inputs(inputs(spark, d), spec_of(spark, d))._jdf.queryExecution().optimizedPlan().toString()
+    # One parse for the fields; the filter on validity must not copy it.
+    assert plan.count("from_json") == 1
+    assert "SortAggregate" not in scorable_inputs(inputs(spark, d), spec_of(spark, d)) \
+        ._jdf.queryExecution().executedPlan().toString()

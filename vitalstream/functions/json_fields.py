@@ -43,6 +43,18 @@ def parse_object(text: Column, names) -> Column:
     return F.when(looks_like_object & parsed.isNotNull() & parsed.getField(CORRUPT).isNull(), parsed)
 
 
+def with_parsed_object(df, text: Column, names, out: str = "doc"):
+    """``df`` plus column ``out``: as ``parse_object``, with the text parsed
+    once per row (the parse feeds three checks and the result)."""
+    schema = "struct<" + ", ".join([f"{_ddl_name(n)}: variant" for n in names] + [f"{CORRUPT}: string"]) + ">"
+    parsed = with_columns_once(df, [F.from_json(text, schema, {"columnNameOfCorruptRecord": CORRUPT})
+                                    .alias("__parsed")])
+    p = F.col("__parsed")
+    t = _trimmed(text)
+    ok = t.startswith("{") & t.endswith("}") & p.isNotNull() & p.getField(CORRUPT).isNull()
+    return parsed.withColumn(out, F.when(ok, p)).drop("__parsed")
+
+
 def field_names(text: Column) -> Column:
     """Distinct top-level field names of a JSON object text (null when it is not one)."""
     return F.array_distinct(F.map_keys(F.from_json(text, "map<string,string>")))

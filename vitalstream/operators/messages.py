@@ -49,9 +49,7 @@ def parse_values(df: DataFrame, names) -> DataFrame:
     """Adds ``doc`` (the named fields of the value, null when the value is
     unusable) and ``reason`` (why it is unusable: null_value, empty_value,
     not_json, not_object)."""
-    df = with_text(df)
-    doc = J.parse_object(F.col("value_text"), list(names))
-    parsed = J.with_columns_once(df, [doc.alias("doc")])
+    parsed = J.with_parsed_object(with_text(df), F.col("value_text"), list(names))
     return J.with_columns_once(parsed, [J.value_reason(F.col("value"), F.col("value_text"), F.col("doc"))
                                         .alias("reason")])
 
@@ -205,8 +203,7 @@ def decode_predictions(df: DataFrame, dedupe: bool = True) -> DataFrame:
     actual_death_event, has_prediction, has_probability.
     """
     names = ["id", "predicted_death_event", "death_probability", "actual_death_event"]
-    parsed = J.with_columns_once(with_text(df), [J.parse_object(F.col("value_text"), names).alias("doc")]) \
-        .where(F.col("doc").isNotNull())
+    parsed = J.with_parsed_object(with_text(df), F.col("value_text"), names).where(F.col("doc").isNotNull())
     pred_int = Field("predicted_death_event", 0, None, "int", "output", "predicted_death_event")
     actual_int = Field("actual_death_event", 0, None, "int", "output", "actual_death_event")
     prob = Field("death_probability", 0, None, "double", "output", "death_probability")
@@ -234,8 +231,7 @@ def prediction_features(df: DataFrame, spec: RecordSpec) -> DataFrame:
     """Prediction messages that carry every feature as a valid number, with the
     features typed; used to rescore earlier predictions."""
     names = [f.output_field for f in spec.features] + ["death_probability"]
-    parsed = J.with_columns_once(with_text(df), [J.parse_object(F.col("value_text"), names).alias("doc")]) \
-        .where(F.col("doc").isNotNull())
+    parsed = J.with_parsed_object(with_text(df), F.col("value_text"), names).where(F.col("doc").isNotNull())
     prob = Field("death_probability", 0, None, "double", "output", "death_probability")
     out_fields = [Field(f.output_field, f.position, f.feature_index, f.data_type, f.role, f.output_field)
                   for f in spec.features]
