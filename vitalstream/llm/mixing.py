@@ -73,14 +73,15 @@ def repetition_plan(sizes: DataFrame, weights: Sequence[float] = (3, 1, 2), shar
         "source", "source_size", "target", "rate", F.array_min(miss)["seed"].alias("seed"))
 
 
-def _planned(docs: DataFrame, **settings) -> DataFrame:
-    """``doc`` (the whole row), ``size``, the source's plan and ``copies`` for every row of ``docs``."""
-    rows = docs.select(F.struct(*[F.col(f"`{c}`") for c in docs.columns]).alias("doc"))
-    rows = rows.select("doc", word_count(F.col("doc.text")).alias("size"))
-    sizes = stored(rows.select("doc.doc_id", "doc.source", "size"), "mix-sizes")
-    plan = stored(repetition_plan(sizes, **settings), "mix-plan")
-    return rows.join(plan, F.col("doc.source").eqNullSafe(plan["source"])).withColumn(
-        "copies", _copies(F.col("doc.doc_id"), F.col("rate"), F.col("seed")))
+def _with_plan(rows: DataFrame, sizes: DataFrame, **settings) -> DataFrame:
+    """Join ``rows`` (``doc_id``, ``source`` and more) with their source's plan and add ``copies``."""
+    plan = stored(repetition_plan(sizes, **settings), "mix-plan").withColumnRenamed("source", "of")
+    return rows.join(plan, F.col("source").eqNullSafe(F.col("of"))).withColumn(
+        "copies", _copies(F.col("doc_id"), F.col("rate"), F.col("seed")))
+
+
+def _sizes(docs: DataFrame) -> DataFrame:
+    return stored(docs.select("doc_id", "source", word_count(F.col("text")).alias("size")), "mix-sizes")
 
 
 def mix_sources(docs: DataFrame, **settings) -> DataFrame:
@@ -92,12 +93,13 @@ def mix_sources(docs: DataFrame, **settings) -> DataFrame:
     source of its own, rows that repeat an id are drawn alike, and an empty
     table gives an empty one.  The same rows give the same mix every time.
     """
-    taken = _planned(docs, **settings).withColumn("copy", F.explode(F.array_repeat(F.lit(1), F.col("copies"))))
-    return taken.select("doc.*")
+    rows = docs.select("doc_id", "source", F.struct(*[F.col(f"`{c}`") for c in docs.columns]).alias("doc"))
+    planned = _with_plan(rows, _sizes(docs), **settings)
+    return planned.select("doc", F.explode(F.array_repeat(F.lit(1), F.col("copies")))).select("doc.*")
 
 
 def mixture(spark: SparkSession, tables_dir: str) -> DataFrame:
     """For every document, the words it holds and how many of them the mix takes."""
-    docs = read_table(spark, tables_dir, "documents").select("doc_id", "text", "source")
-    return _planned(docs).select("doc.doc_id", "size", "source_size", "target",
-                                 (F.col("size") * F.col("copies")).alias("taken"))
+    sizes = _sizes(read_table(spark, tables_dir, "documents"))
+    return _with_plan(sizes, sizes).select("doc_id", "size", "source_size", "target",
+                                           (F.col("size") * F.col("copies")).alias("taken"))
