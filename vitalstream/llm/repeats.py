@@ -25,6 +25,7 @@ from vitalstream.llm.shingles import mix
 
 LENGTH = 100
 PIECE = 20  # bytes of an anchor
+KNOWN = 0  # marks surroundings that are known to stand earlier
 REACH = LENGTH - PIECE  # furthest that an anchor lies behind the start of its string
 
 _BYTE = np.random.default_rng(23).integers(1, 2**63, 256, dtype=np.uint64)
@@ -83,6 +84,22 @@ def _batches(batch: pa.RecordBatch, most: int = 4_000_000) -> Iterator[tuple[int
             texts, start, size = [], i + 1, 0
 
 
+def _standing(ids: pa.Array, ties: pa.Array) -> np.ndarray:
+    """Numbers that order documents by id (null first) and tie; equal documents have equal ones."""
+    by_id = pc.rank(ids, "ascending", null_placement="at_start", tiebreaker="dense").to_numpy().astype(np.int64)
+    return by_id << 16 | ties.to_numpy()
+
+
+def _stand_earlier(around: np.ndarray, stands: np.ndarray) -> np.ndarray:
+    """Which surroundings also stand earlier among those given (``stands``: document, place)."""
+    order = np.lexsort((stands[:, 1], stands[:, 0], around))
+    head = np.concatenate([[True], around[order][1:] != around[order][:-1]])[:len(order)]
+    earliest = stands[order][np.maximum.accumulate(np.where(head, np.arange(len(order)), 0))]
+    known = np.zeros(len(order), dtype=bool)
+    known[order] = (earliest != stands[order]).any(axis=1)
+    return known
+
+
 def _runs(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
     for batch in batches:
         for at, texts in _batches(batch):
@@ -92,9 +109,15 @@ def _runs(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
             sums = _Sums(data)
             own = np.searchsorted(ends, first, side="right")
             begins = np.concatenate([[0], ends])[own]
-            ids = batch.column(0).slice(at, len(texts)).take(pa.array(own))
+            ids, ties = (batch.column(c).slice(at, len(texts)) for c in (0, 2))
+            stands = np.column_stack([_standing(ids, ties)[own], first - begins])
+            key = sums(anchor, anchor + PIECE)
+            known = _stand_earlier(around, stands)
+            # these need no comparison: a value of their own spreads them over all tasks
+            key[known] = mix(key[known] + stands[known].astype(np.uint64) @ np.array([1 << 40, 1], dtype=np.uint64))
+            around[known] = KNOWN
             yield pa.RecordBatch.from_arrays(
-                [pa.array(sums(anchor, anchor + PIECE).view(np.int64)), pa.array(around.view(np.int64)), ids, batch.column(2).slice(at, len(texts)).take(pa.array(own)),
+                [pa.array(key.view(np.int64)), pa.array(around.view(np.int64)), ids.take(pa.array(own)), ties.take(pa.array(own)),
                  pa.array(((first - begins) << 15) | ((anchor - first) << 8) | count)],
                 ["anchor", "around", "doc_id", "tie", "place"])
 
@@ -147,9 +170,8 @@ def _compare(table: pa.Table) -> pa.Table:
     columns = np.arange(REACH + 1)
     valid = (columns >= (REACH - back)[:, None]) & (columns < (REACH - back + count)[:, None])
     _, group = np.unique(table["anchor"].to_numpy(), return_inverse=True)
-    document = pc.rank(table["doc_id"].combine_chunks(), "ascending", null_placement="at_start", tiebreaker="dense")
     # rows that repeat a document share a rank, so none of them is the earlier one
-    stands = np.column_stack([document.to_numpy(), table["tie"].to_numpy(), start + back])
+    stands = np.column_stack([_standing(table["doc_id"].combine_chunks(), table["tie"].combine_chunks()), start + back])
     _, rank = np.unique(stands, axis=0, return_inverse=True)
     found = repeated_starts(around, group, rank.ravel(), valid)
     edge = np.diff(np.pad(found, ((0, 0), (1, 1))).astype(np.int8), axis=1)
@@ -161,7 +183,7 @@ def _compare(table: pa.Table) -> pa.Table:
 def _ranked(runs: DataFrame) -> DataFrame:
     """Add ``first`` (nothing equal stands earlier), and for each anchor how many different surroundings it has."""
     same = Window.partitionBy("anchor", "around").orderBy(F.col("doc_id").asc_nulls_first(), "tie", "place")
-    marked = runs.repartition("anchor").withColumn("first", F.rank().over(same) == 1)
+    marked = runs.repartition("anchor").withColumn("first", (F.rank().over(same) == 1) & (F.col("around") != KNOWN))
     return marked.withColumn("different", F.sum(F.col("first").cast("long")).over(Window.partitionBy("anchor")))
 
 
@@ -201,7 +223,7 @@ def repeated_spans(docs: DataFrame, together: int = 20_000) -> DataFrame:
     offset = F.explode(F.sequence(F.lit(0), F.col("place").bitwiseAND(F.lit(255)).cast("int") - 1))
     single = cut.where(F.col("different") > together).select("doc_id", "tie", "place", "text", offset.alias("o"))
     string = F.xxhash64(F.substring(F.col("text"), F.col("o") + 1, F.lit(LENGTH)))
-    strings = single.select(string.alias("anchor"), F.lit(0).cast("long").alias("around"), "doc_id", "tie",
+    strings = single.select(string.alias("anchor"), F.lit(1).cast("long").alias("around"), "doc_id", "tie",
                             (F.shiftleft(F.shiftright("place", 15) + F.col("o"), 15) + 1).alias("place"))
     repeated = _starts(ranked.where("not first")).unionByName(compared).unionByName(_starts(_ranked(strings).where("not first")))
     return repeated.groupBy("doc_id", "tie").agg(F.collect_list(F.col("start") * 256 + F.col("n")).alias("starts"))
