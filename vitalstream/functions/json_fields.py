@@ -4,9 +4,8 @@ A message value is parsed once into a struct holding, as variants, only the
 fields a job reads (unknown fields are skipped by the parser, so long extra
 fields cost nothing).  The variant keeps each field's JSON kind (number,
 string, boolean, null, array, object), so a quoted ``"75"`` is told apart
-from ``75``, and ``NaN`` survives parsing.  Text that is not one JSON object
-is caught by the parser's corrupt-record column and a check of the outer
-braces.  Everything here is a built-in Spark expression, evaluated in the JVM.
+from ``75``, and ``NaN`` survives parsing.  The value is read as the only element of
+an array, so text after the object makes it invalid.  Everything here is a built-in Spark expression, evaluated in the JVM.
 """
 
 from __future__ import annotations
@@ -25,34 +24,45 @@ def _trimmed(text: Column) -> Column:
     return F.trim(text, F.lit(_JSON_SPACE))
 
 
-CORRUPT = "_corrupt_record"
-
-
 def _ddl_name(name: str) -> str:
     return "`" + name.replace("`", "``") + "`"
 
 
+def _elements(text: Column, element: str) -> Column:
+    """The text read as the only content of a JSON array: null when it is not
+    valid JSON, and several elements when it holds more than one value."""
+    return F.from_json(F.concat(F.lit("["), text, F.lit("]")), f"array<{element}>", {"allowSingleQuotes": "false"})
+
+
+def _one_value(text: Column) -> Column:
+    """Whether the text is exactly one JSON value of any kind."""
+    items = F.try_parse_json(F.concat(F.lit("["), text, F.lit("]")))
+    return (F.is_valid_utf8(text) & F.try_variant_get(items, "$[0]", "variant").isNotNull()
+            & F.try_variant_get(items, "$[1]", "variant").isNull())
+
+
+def _only_object(text: Column, elements: Column) -> Column:
+    one = _trimmed(text).startswith("{") & F.is_valid_utf8(text) & (F.size(elements) == 1)
+    return F.when(one, F.get(elements, 0))
+
+
+def _fields_type(names) -> str:
+    return "struct<" + ", ".join(f"{_ddl_name(n)}: variant" for n in names) + ">"
+
+
 def parse_object(text: Column, names) -> Column:
     """Struct of the named top-level fields (as variants) of a JSON object
     text, or null when the text is not exactly one JSON object (null, empty,
-    cut off, trailing text, or JSON of another kind).  Names are case-sensitive."""
-    schema = "struct<" + ", ".join([f"{_ddl_name(n)}: variant" for n in names] + [f"{CORRUPT}: string"]) + ">"
-    parsed = F.from_json(text, schema, {"columnNameOfCorruptRecord": CORRUPT})
-    t = _trimmed(text)
-    looks_like_object = t.startswith("{") & t.endswith("}")
-    return F.when(looks_like_object & parsed.isNotNull() & parsed.getField(CORRUPT).isNull(), parsed)
+    cut off, trailing text, broken UTF-8, or JSON of another kind).  Names are
+    case-sensitive."""
+    return _only_object(text, _elements(text, _fields_type(names)))
 
 
 def with_parsed_object(df, text: Column, names, out: str = "doc"):
     """``df`` plus column ``out``: as ``parse_object``, with the text parsed
-    once per row (the parse feeds three checks and the result)."""
-    schema = "struct<" + ", ".join([f"{_ddl_name(n)}: variant" for n in names] + [f"{CORRUPT}: string"]) + ">"
-    parsed = with_columns_once(df, [F.from_json(text, schema, {"columnNameOfCorruptRecord": CORRUPT})
-                                    .alias("__parsed")])
-    p = F.col("__parsed")
-    t = _trimmed(text)
-    ok = t.startswith("{") & t.endswith("}") & p.isNotNull() & p.getField(CORRUPT).isNull()
-    return parsed.withColumn(out, F.when(ok, p)).drop("__parsed")
+    once per row (the parse feeds the checks and the result)."""
+    parsed = with_columns_once(df, [_elements(text, _fields_type(names)).alias("__parsed")])
+    return parsed.withColumn(out, _only_object(text, F.col("__parsed"))).drop("__parsed")
 
 
 def field_names(text: Column) -> Column:
@@ -70,7 +80,7 @@ def value_reason(value_bytes: Column, text: Column, parsed: Column) -> Column:
         F.when(value_bytes.isNull(), F.lit("null_value"))
         .when(F.length(value_bytes) == 0, F.lit("empty_value"))
         .when(parsed.isNotNull(), F.lit(None).cast("string"))
-        .when(F.try_parse_json(text).isNotNull() & ~_trimmed(text).startswith("{"), F.lit("not_object"))
+        .when(_one_value(text) & ~_trimmed(text).startswith("{"), F.lit("not_object"))
         .otherwise(F.lit("not_json"))
     )
 

@@ -59,13 +59,13 @@ def _vcol(f: Field) -> str:
 
 
 def staged_names(fields) -> list[str]:
-    return [f"{p}__{f.name}" for f in fields for p in ("t", "d", "n", "m")]
+    return [f"{p}__{f.name}" for f in fields for p in (("t", "d", "n", "m", "b") if f.data_type == "bigint" else ("t", "d", "n", "m"))]
 
 
 def with_field_states(df: DataFrame, fields, doc: str = "doc", keep_doc: bool = False) -> DataFrame:
     """For each field adds ``kind__<name>`` (valid, missing, null, nan, fractional,
-    other) and ``num__<name>`` (the JSON number as a double, NaN kept; null for
-    anything that is not a number).  The parsed ``doc`` is dropped unless
+    other) and ``num__<name>`` (the JSON number as a double, or a long for ``bigint``
+    fields, NaN kept; null for anything that is not a number).  The parsed ``doc`` is dropped unless
     ``keep_doc``, and so is the raw value, so later stages stay narrow.
 
     The variant of each field is projected once and its type and value are
@@ -83,6 +83,8 @@ def with_field_states(df: DataFrame, fields, doc: str = "doc", keep_doc: bool =
             F.is_variant_null(v).alias(f"n__{f.name}"),
             v.isNull().alias(f"m__{f.name}"),
         ]
+        if f.data_type == "bigint":  # a double holds whole numbers only up to 2^53
+            staged.append(F.try_variant_get(v, "$", "bigint").alias(f"b__{f.name}"))
     df = df.select(*base, *staged)
     out = []
     for f in fields:
@@ -93,10 +95,11 @@ def with_field_states(df: DataFrame, fields, doc: str = "doc", keep_doc: bool =
                 .when(~is_num, F.lit(J.OTHER))
                 .when(F.isnan(d), F.lit(J.NAN)))
         if f.is_integral:
-            kind = (kind.when((F.abs(d) == float("inf")) | (d != F.floor(d)), F.lit(J.FRACTIONAL))
-                    .when((d < -(2**31)) | (d > 2**31 - 1), F.lit(J.OTHER)))
+            whole = F.col(f"b__{f.name}") if f.data_type == "bigint" else d
+            outside = whole.isNull() if f.data_type == "bigint" else (d < -(2**31)) | (d > 2**31 - 1)
+            kind = kind.when((F.abs(d) == float("inf")) | (d % 1 != 0), F.lit(J.FRACTIONAL)).when(outside, F.lit(J.OTHER))
         out += [kind.otherwise(F.lit(J.VALID)).alias(f"kind__{f.name}"),
-                F.when(is_num, d).alias(f"num__{f.name}")]
+                F.when(is_num, F.col(f"b__{f.name}") if f.data_type == "bigint" else d).alias(f"num__{f.name}")]
     return J.with_columns_once(df.select(*base, *staged_names(fields)), out).drop(*staged_names(fields))
 
 

@@ -203,36 +203,33 @@ def upsert_days(spark: SparkSession, table_path: str, decoded: DataFrame, day_co
     """Upsert decoded messages into the keyed table, one version per call.
 
     The table holds per key the message count and the last message in arrival
-    order (``rows/``) and the list of UTC days merged so far (``days/``).
-    Days already merged are skipped, so merging a day twice changes nothing.
-    The merge (count sum, latest by arrival) is associative and commutative
-    over disjoint days, so one call with several days gives the same table as
-    one call per day in day order; a daily job passes one day, a backfill many.
-    Each call writes a new version folder and returns its path.
+    order (``rows/``), and the broker position of every message merged so far
+    (``merged/``, by UTC day).  Messages merged before are left out, so merging
+    a day twice changes nothing and messages that arrive late for a day are
+    added.  Only the positions of the days at hand are read.  The merge (count
+    sum, latest by arrival) does not depend on order, so one call with several
+    days gives the same table as one call per day; a daily job passes one day,
+    a backfill many.  Each call writes a new version folder and returns its path.
     """
     versions = [d for d in fs.list_dirs(spark, table_path) if d.startswith("v=")]
-    current = f"{table_path}/{versions[-1]}" if versions else None
-    done = set()
-    if current is not None:
-        done = {r[0] for r in spark.read.parquet(f"{current}/days").collect()}
-    fresh = decoded.where(~F.col(day_col).cast("string").isin(*done)) if done else decoded
-    new_days = [str(r[0]) for r in fresh.select(F.col(day_col).cast("string")).distinct().collect()]
     target = f"{table_path}/v={len(versions):06d}"
-    rows = RC.latest_per_key(fresh).select(*KEYED_COLUMNS)
-    if current is not None:
-        rows = spark.read.parquet(f"{current}/rows").select(*KEYED_COLUMNS).unionByName(rows)
+    position = ["partition", "offset"]
+    fresh = decoded.withColumn("__day", F.coalesce(F.col(day_col).cast("string"), F.lit("none")))
+    if versions:
+        days = [r[0] for r in fresh.select("__day").distinct().collect()]
+        merged_before = spark.read.parquet(*[f"{table_path}/{v}/merged" for v in versions]).where(F.col("merged_day").isin(days))
+        fresh = fresh.join(merged_before.select(*position), position, "left_anti")
+    fresh = fresh.persist()
+    rows = RC.latest_per_key(fresh.drop("__day")).select(*KEYED_COLUMNS)
+    if versions:
+        rows = spark.read.parquet(f"{table_path}/{versions[-1]}/rows").select(*KEYED_COLUMNS).unionByName(rows)
     last = F.max(F.struct("last_timestamp", "partition", "offset", "predicted_death_event", "death_probability",
                           "actual_death_event"))
     merged = rows.groupBy("key").agg(F.sum("messages").cast("long").alias("messages"), last.alias("l"))
-    merged.select("key", "messages", F.col("l.partition").alias("partition"), F.col("l.offset").alias("offset"),
-                  F.col("l.predicted_death_event").alias("predicted_death_event"),
-                  F.col("l.death_probability").alias("death_probability"),
-                  F.col("l.actual_death_event").alias("actual_death_event"),
-                  F.col("l.last_timestamp").alias("last_timestamp")) \
+    merged.select("key", "messages", *[F.col(f"l.{c}").alias(c) for c in KEYED_COLUMNS[2:]]) \
         .write.mode("overwrite").parquet(f"{target}/rows")
-    # The day list is one short row per merged day.
-    spark.createDataFrame([(d,) for d in sorted(done | set(new_days))], "day string") \
-        .write.mode("overwrite").parquet(f"{target}/days")
+    fresh.select(*position, F.col("__day").alias("merged_day")).write.mode("overwrite").parquet(f"{target}/merged")
+    fresh.unpersist()
     return target
 
 

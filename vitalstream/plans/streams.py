@@ -152,8 +152,8 @@ def scheduled_retrain_and_serve(spark: SparkSession, tables_dir: str) -> DataFra
     Returns one row per scored holdout message: msg_key, record_id, actual
     label, the new model's class and probability."""
     spec = spec_of(spark, tables_dir)
-    written_split(spark, tables_dir)
-    fit = fitted_model(spark, tables_dir)
+    written_split(spark, tables_dir, fresh=True)
+    fit = fitted_model(spark, tables_dir, fresh=True)
     scorer = TR.PipelineScorer(TR.load_model(fit.path))
     base = work_dir(spark, "retrain-serve")
     topic = Transport.folder(f"{base}/input", "clinical_input")

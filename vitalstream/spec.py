@@ -14,8 +14,6 @@ from dataclasses import dataclass
 from pyspark.sql import DataFrame
 from pyspark.sql import types as T
 
-# Largest record spec accepted from a table; a spec is metadata, not data.
-MAX_SPEC_FIELDS = 10_000
 
 _SPARK_TYPES = {"int": T.IntegerType(), "double": T.DoubleType(), "bigint": T.LongType()}
 
@@ -106,10 +104,7 @@ class RecordSpec:
     @classmethod
     def from_table(cls, df: DataFrame) -> "RecordSpec":
         """Read the spec from a ``record_fields``-shaped table (a few rows of metadata)."""
-        rows = df.select("name", "position", "feature_index", "data_type", "role", "output_field") \
-                 .limit(MAX_SPEC_FIELDS + 1).collect()
-        if len(rows) > MAX_SPEC_FIELDS:
-            raise ValueError(f"record spec table has more than {MAX_SPEC_FIELDS} rows")
+        rows = df.select("name", "position", "feature_index", "data_type", "role", "output_field").collect()
         return cls.from_rows([r.asDict() for r in rows])
 
     @classmethod

@@ -163,10 +163,12 @@ def start_scoring(spark: SparkSession, source: Transport, outputs: ScoringOutput
     return writer.start()
 
 
-def run_available(query: StreamingQuery, timeout_s: float = 3600.0) -> StreamingQuery:
-    """Wait for an ``availableNow`` query to finish; raise if it failed."""
-    done = query.awaitTermination(timeout_s)
-    if not done:
+def run_available(query: StreamingQuery, timeout_s: float | None = None) -> StreamingQuery:
+    """Wait for an ``availableNow`` query to finish, however long its backlog
+    takes unless ``timeout_s`` is given; raise if it failed."""
+    if timeout_s is None:
+        query.awaitTermination()
+    elif not query.awaitTermination(timeout_s):
         query.stop()
         raise TimeoutError("streaming query did not finish in time")
     if query.exception() is not None:
