@@ -54,7 +54,7 @@ def merge_word(word: bytes, ranks: dict[bytes, int]) -> tuple[int, ...]:
 class Words(dict):
     """Ids by word, folded when first asked for; holds at most ``most`` words at a time."""
 
-    def __init__(self, ranks: dict[bytes, int], most: int = 200_000):
+    def __init__(self, ranks: dict[bytes, int], most: int = 500_000):
         super().__init__()
         self.ranks, self.most = ranks, most
 

@@ -31,6 +31,12 @@ def _mix(x: np.ndarray) -> np.ndarray:
     return x ^ (x >> np.uint64(31))
 
 
+# 65,536 equally likely values of a gamma variable of shape 2 (distribution function 1 - (1 + x) exp(-x)), and their logarithms
+_GRID = np.linspace(0, 40, 400_001)
+_GAMMA = np.interp((np.arange(65_536) + 0.5) / 65_536, 1 - (1 + _GRID) * np.exp(-_GRID), _GRID).astype(np.float32)
+_LOG_GAMMA = np.log(_GAMMA)
+
+
 def weighted_words(text: str) -> dict[tuple[str, int], float]:
     """Words with their counts, and the weight of each.
 
@@ -47,7 +53,7 @@ class Fingerprinter:
     ``most`` bounds how many are kept.
     """
 
-    def __init__(self, samples: int = 128, most: int = 100_000):
+    def __init__(self, samples: int = 128, most: int = 250_000):
         self.samples, self.most = samples, most
         self._keys = _mix(np.arange(1, samples + 1, dtype=np.uint64) * np.uint64(0x9E3779B97F4A7C15))
         self._forget(0)
@@ -62,13 +68,12 @@ class Fingerprinter:
         """For each word and sample: a value whose minimum wins, and the byte that stands for word and level."""
         seed = np.array([int.from_bytes(hashlib.blake2b(w.encode(), digest_size=8).digest(), "little") for w in words],
                         dtype=np.uint64)
-        bits = [_mix(seed[:, None] ^ self._keys + np.uint64(n)) for n in range(3)]
-        halves = [(b >> np.uint64(s) & np.uint64(0xFFFFFFFF)).astype(np.float64) for b in bits for s in (0, 32)]
-        u = [(h + 0.5) / 2**32 for h in halves[:5]]
-        r, c, shift = -np.log(u[0] * u[1]), -np.log(u[2] * u[3]), u[4]
-        level = np.floor(np.log(weights)[:, None] / r + shift)
-        order = np.log(c) - r * (level - shift) - r
-        return order, _mix(bits[2] ^ level.astype(np.int64).view(np.uint64)) & np.uint64(0xFF)
+        bits = _mix(seed[:, None] ^ self._keys)
+        part = lambda n: (bits >> np.uint64(16 * n)).astype(np.uint16)
+        r, shift = _GAMMA[part(0)], part(2).astype(np.float32) / np.float32(65_536)
+        level = np.floor(np.log(weights).astype(np.float32)[:, None] / r + shift)
+        order = _LOG_GAMMA[part(1)] - r * (level - shift + np.float32(1))
+        return order, (part(3) + level.astype(np.int16).view(np.uint16) * np.uint16(0x9E37)) >> np.uint16(8)
 
     def __call__(self, texts: list[str]) -> list[bytes]:
         """The fingerprint of every text; of a text without words it is empty."""
