@@ -60,39 +60,40 @@ class Fingerprinter:
 
     def _forget(self, room: int) -> None:
         self._row: dict[tuple[str, int], int] = {}
-        size = max(room, self.most)
-        self._order = np.empty((size, self.samples), dtype=np.float32)
-        self._code = np.empty((size, self.samples), dtype=np.uint8)
-
-    def draw(self, words: list[str], weights: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
-        """For each word and sample: a value whose minimum wins, and the byte that stands for word and level."""
-        seed = np.array([int.from_bytes(hashlib.blake2b(w.encode(), digest_size=8).digest(), "little") for w in words],
-                        dtype=np.uint64)
-        bits = _mix(seed[:, None] ^ self._keys)
-        part = lambda n: (bits >> np.uint64(16 * n)).astype(np.uint16)
-        r, shift = _GAMMA[part(0)], part(2).astype(np.float32) / np.float32(65_536)
+        self._draws = np.empty((max(room, self.most), self.samples), dtype=np.int32)
+
+    def draw(self, words: list[str], weights: np.ndarray) -> np.ndarray:
+        """For each word and sample a number of which a document takes the smallest.
+
+        Its upper 24 bits order the draws; the last 8 stand for the word and its level.
+        """
+        seed = np.frombuffer(b"".join(hashlib.blake2b(w.encode(), digest_size=8).digest() for w in words), dtype="<u8")
+        bits = (seed[:, None] ^ self._keys) * np.uint64(0xBF58476D1CE4E5B9)
+        bits ^= bits >> np.uint64(32)
+        bits *= np.uint64(0x94D049BB133111EB)
+        part = bits.view(np.uint16).reshape(*bits.shape, 4)
+        r, shift = _GAMMA[part[..., 3]], part[..., 1] * np.float32(1 / 65_536)
         level = np.floor(np.log(weights).astype(np.float32)[:, None] / r + shift)
-        order = _LOG_GAMMA[part(1)] - r * (level - shift + np.float32(1))
-        return order, (part(3) + level.astype(np.int16).view(np.uint16) * np.uint16(0x9E37)) >> np.uint16(8)
+        order = (_LOG_GAMMA[part[..., 2]] - r * (level - shift + np.float32(1))).view(np.int32)
+        order ^= order >> 31 & 0x7FFFFFFF  # as integers, floats now sort by value
+        code = (part[..., 0] + level.astype(np.int16).view(np.uint16) * np.uint16(0x9E37)) >> np.uint16(8)
+        return order & ~0xFF | code
 
     def __call__(self, texts: list[str]) -> list[bytes]:
         """The fingerprint of every text; of a text without words it is empty."""
         documents = [weighted_words(t) for t in texts]
         every = {item: weight for d in documents for item, weight in d.items()}
         new = [item for item in every if item not in self._row]
-        if len(self._row) + len(new) > len(self._order):
+        if len(self._row) + len(new) > len(self._draws):
             self._forget(len(every))
             new = list(every)
-        for at in range(0, len(new), 2000):
-            part, start = new[at:at + 2000], len(self._row)
-            order, code = self.draw([w for w, _ in part], np.array([every[item] for item in part]))
-            self._order[start:start + len(part)], self._code[start:start + len(part)] = order, code
-            self._row.update((item, start + i) for i, item in enumerate(part))
-        found, columns = [], np.arange(self.samples)
-        for d in documents:
-            rows = np.fromiter((self._row[item] for item in d), dtype=np.int64, count=len(d))
-            found.append(self._code[rows[self._order[rows].argmin(axis=0)], columns].tobytes() if d else b"")
-        return found
+        for at in range(0, len(new), 250):  # small enough for the processor's cache
+            part, start = new[at:at + 250], len(self._row)
+            self._draws[start:start + len(part)] = self.draw([w for w, _ in part], np.array([every[item] for item in part]))
+            self._row.update(zip(part, range(start, start + len(part)), strict=True))
+        place = self._row.__getitem__
+        return [self._draws[np.fromiter(map(place, d), np.int64, len(d))].min(axis=0).astype(np.uint8).tobytes() if d else b""
+                for d in documents]
 
 
 def likeness(a: bytes, b: bytes) -> float:
