@@ -1,11 +1,13 @@
 """Token ids against the public tokenizer library, and the shares of a mix."""
 
 import os
+import random
 
+import numpy as np
 import pytest
 from pyspark.sql import functions as F
 
-from vitalstream.llm.bytepair import SPLIT_PATTERN, Words, decode, encode, read_ranks
+from vitalstream.llm.bytepair import SPLIT_PATTERN, Words, decode, encode, merge_word, read_ranks
 from vitalstream.llm.mixing import mix_sources, source_targets
 
 
@@ -28,7 +30,24 @@ def test_ids_match_the_tokenizer_library_and_decode_to_the_text(spark, ranks):
 def test_words_stay_right_when_the_store_is_full(ranks):
     few, many = Words(ranks, most=2), Words(ranks)
     words = ["qzxv", "blorptious", "qzxv", " hwaetmen", "blorptious"]
-    assert [few[w] for w in words] == [many[w] for w in words] and len(few) <= 2
+    many.learn(set(words))
+    for word in words:
+        few.learn({word})
+        assert few[word] == many[word] and len(few) <= 2
+
+
+@pytest.mark.parametrize("letters", ["a", "ab", "the ", "éa漢", "ing"])
+def test_words_folded_together_match_the_tokenizer_library(ranks, letters):
+    import tiktoken
+
+    library = tiktoken.Encoding("own", pat_str=r"(?s).+", mergeable_ranks=ranks, special_tokens={})
+    pick = random.Random(1)
+    words = {"".join(pick.choice(letters) for _ in range(n)) for n in (1, 2, 3, 5, 9, 30, 63, 64, 65, 66, 200, 3000) for _ in range(20)}
+    known = Words(ranks)
+    known.learn(words)
+    for word in words:
+        ids = library.encode_ordinary(word)
+        assert np.frombuffer(known[word], np.int32).tolist() == ids == merge_word(word.encode(), ranks)
 
 
 def reshared(sizes, weights=(3, 1, 2), share=1.5, most=2):
