@@ -102,6 +102,36 @@ def test_publish_assigns_unique_offsets(spark, scratch):
     assert landed.select("partition", "offset").distinct().count() == 200
 
 
+def test_publishing_after_landed_records_keeps_ids_unique(spark, scratch):
+    df = spark.range(10).select(F.col("id").cast("string").alias("key"), F.lit("{}").alias("value"))
+    t = Transport.folder(f"{scratch}/topic", "x")
+    publish(df.coalesce(1), t)
+    land(read_batch(spark, t).withColumn("offset", F.col("offset") + 10), t, "landed")
+    publish(df.coalesce(1), t)
+    assert read_batch(spark, t).select("partition", "offset").distinct().count() == 30
+
+
+def test_a_copy_landed_in_a_later_run_is_not_scored_again(spark, scratch):
+    d = data_dir("sf0.001")
+    spec, forest, recs = spec_of(spark, d), forest_of(spark, d), inputs(spark, d)
+    t = Transport.folder(f"{scratch}/in", "clinical_input")
+    land(recs.where("offset % 2 = 0"), t, "0000")
+    S.run_scoring(spark, t, forest, spec, f"{scratch}/run")
+    land(recs.where("offset % 4 != 1"), t, "0001")  # all of the first batch again, and half of the rest
+    out = S.run_scoring(spark, t, forest, spec, f"{scratch}/run")
+    want = score_records(recs.where("offset % 4 != 1"), spec, forest)
+    got = S.scored_rows(spark, out, spec)
+    assert got.count() == want.count() == got.select("partition", "offset").distinct().count()
+
+
+def test_scoring_a_broker_topic_keeps_no_state_and_shuffles_nothing(spark, scratch, small_dir):
+    spec, forest = spec_of(spark, small_dir), forest_of(spark, small_dir)
+    path = f"{scratch}/records"
+    inputs(spark, small_dir).write.parquet(path)
+    plan = score_records(spark.read.parquet(path), spec, forest, dedupe=False)._jdf.queryExecution().executedPlan().toString()
+    assert "Exchange" not in plan
+
+
 def test_write_prediction_stream_restart_adds_no_rows(spark, scratch):
     d = data_dir("sf0.001")
     t = _land_chunks(predictions(spark, d), f"{scratch}/preds", "clinical_predictions", 3)

@@ -5,8 +5,8 @@ split finely enough (decoding and scoring are CPU-bound); large inputs are
 left as scanned.
 
 Loading the forest (a bounded node table, collected once and broadcast) and
-fitting the model are the expensive set-up steps, so both are kept per Spark
-application and data folder and shared by the jobs of one process.
+fitting the model are the expensive set-up steps, so both are kept and shared
+by the jobs of one Spark application until their table changes.
 """
 
 from __future__ import annotations
@@ -16,7 +16,8 @@ from pyspark.sql import DataFrame, SparkSession
 from vitalstream.operators.forest import NodeForest
 from vitalstream.operators.messages import decode_predictions
 from vitalstream.session import spread
-from vitalstream.sources.tables import read_spec, read_table
+from vitalstream.sources import fs
+from vitalstream.sources.tables import read_spec, read_table, table_path
 from vitalstream.spec import RecordSpec
 
 RECORDS = "clinical_records"
@@ -26,24 +27,26 @@ FOREST = "forest_nodes"
 FIELDS = "record_fields"
 ID = "record_id"
 
-_FORESTS: dict[tuple[str, str], NodeForest] = {}
-_SPECS: dict[tuple[str, str], RecordSpec] = {}
+_FORESTS: dict[tuple, NodeForest] = {}
+_SPECS: dict[tuple, RecordSpec] = {}
 
 
-def _key(spark: SparkSession, tables_dir: str) -> tuple[str, str]:
-    return spark.sparkContext.applicationId, tables_dir.rstrip("/")
+def table_key(spark: SparkSession, tables_dir: str, name: str) -> tuple:
+    """Names a table as it is now: what was made from it is stale once the key differs."""
+    path = table_path(tables_dir, name)
+    return spark.sparkContext.applicationId, path, fs.version(spark, path)
 
 
 def spec_of(spark: SparkSession, tables_dir: str) -> RecordSpec:
-    k = _key(spark, tables_dir)
+    k = table_key(spark, tables_dir, FIELDS)
     if k not in _SPECS:
         _SPECS[k] = read_spec(spark, tables_dir)
     return _SPECS[k]
 
 
 def forest_of(spark: SparkSession, tables_dir: str) -> NodeForest:
-    """The saved forest of the data folder, loaded once per application."""
-    k = _key(spark, tables_dir)
+    """The saved forest of the data folder, loaded once per version of its table."""
+    k = table_key(spark, tables_dir, FOREST)
     if k not in _FORESTS:
         _FORESTS[k] = NodeForest(spark, read_table(spark, tables_dir, FOREST))
     return _FORESTS[k]

@@ -24,6 +24,18 @@ def list_dirs(spark: SparkSession, path: str) -> list[str]:
     return sorted(s.getPath().getName() for s in fs.listStatus(p) if s.isDirectory())
 
 
+def version(spark: SparkSession, path: str) -> tuple[int, int, int]:
+    """Size, number of files and time of change: differs after a table is replaced or grows."""
+    p, fs = _fs(spark, path)
+    summary = fs.getContentSummary(p)
+    return summary.getLength(), summary.getFileCount(), fs.getFileStatus(p).getModificationTime()
+
+
+def make_dir(spark: SparkSession, path: str) -> None:
+    p, fs = _fs(spark, path)
+    fs.mkdirs(p)
+
+
 def delete_made(spark: SparkSession, path: str) -> None:
     """Delete a folder this process wrote earlier in the same run."""
     p, fs = _fs(spark, path)

@@ -90,22 +90,18 @@ def _next_offset(spark: SparkSession, t: Transport) -> int:
 
     Each publish leaves a one-row mark with its next offset in ``_marks``
     (hidden from readers, like every name starting with an underscore), so
-    this reads one small row per earlier publish instead of the topic.  A
-    topic without marks (filled by ``land``) is scanned once.
+    only sub-folders without a mark are scanned: those filled by ``land``, and
+    one whose publisher stopped early.  Publish to a folder topic from one
+    job at a time.
     """
-    marks = f"{t.path}/_marks"
-    try:
-        if fs.exists(spark, marks):
-            row = spark.read.parquet(marks).agg(F.max("next_offset").alias("m")).first()
-            return 0 if row["m"] is None else int(row["m"])
-        if not fs.exists(spark, t.path):
-            return 0
-        row = spark.read.schema(BROKER_SCHEMA).parquet(t.path).agg(F.max("offset").alias("m")).first()
-    except Exception as e:
-        if "PATH_NOT_FOUND" in str(e) or "UNABLE_TO_INFER_SCHEMA" in str(e):
-            return 0
-        raise
-    return 0 if row["m"] is None else int(row["m"]) + 1
+    marked = fs.list_dirs(spark, f"{t.path}/_marks")
+    others = [f"{t.path}/{d}" for d in fs.list_dirs(spark, t.path) if d.startswith("batch=") and d not in marked]
+    ends = []
+    if marked:
+        ends.append(spark.read.schema("next_offset long").parquet(f"{t.path}/_marks").agg(F.max("next_offset")).first()[0])
+    if others:
+        ends.append(spark.read.schema(BROKER_SCHEMA).parquet(*others).agg(F.max("offset") + 1).first()[0])
+    return max((int(e) for e in ends if e is not None), default=0)
 
 
 def as_records(messages: DataFrame, t: Transport, first_offset: int, timestamp: Column | None = None) -> DataFrame:

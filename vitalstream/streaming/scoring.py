@@ -9,11 +9,12 @@ its own ``batch=<n>`` sub-folder and is overwritten when the batch is replayed
 after a failure, so folder outputs are exactly-once; Kafka output is
 at-least-once.
 
-Landed copies of a broker record are dropped on (topic, partition, offset):
-within a micro-batch exactly, and across micro-batches by a de-duplication
-whose watermark runs on ingest time (the micro-batch's timestamp), so its
-state only holds ids read within ``dedupe_delay``.  Broker timestamps play no
-part, so late or replayed messages are never dropped as late.
+Scoring keeps no streaming state.  A Kafka topic holds each broker record
+once.  A folder topic can hold copies, landed at any time: each micro-batch
+writes the ids (topic, partition, offset) that it handled beside the
+checkpoint's own files, and rows whose id an earlier micro-batch has are left
+out.  The monitoring streams drop copies by a watermark on ingest time instead
+(``deduplicated``), whose state holds the ids read within a chosen delay.
 """
 
 from __future__ import annotations
@@ -84,21 +85,36 @@ def deduplicated(stream: DataFrame, delay: str | None = DEFAULT_DEDUPE_DELAY) ->
         .withWatermark("__ingested", delay).dropDuplicatesWithinWatermark(RECORD_ID).drop("__ingested")
 
 
+def first_landed(records: DataFrame, batch_id: int, ids_path: str) -> DataFrame:
+    """Leave out records that an earlier micro-batch has, and write the ids of the others.
+
+    Ids of this micro-batch itself don't count, so a replay gives the same
+    rows.  Earlier ids are read only within this micro-batch's range of offsets.
+    """
+    spark, name = records.sparkSession, f"batch={batch_id:012d}"
+    earlier = [f"{ids_path}/{d}" for d in fs.list_dirs(spark, ids_path) if d < name]
+    if earlier:
+        span = records.agg(F.min("offset"), F.max("offset")).first()
+        ids = spark.read.parquet(*earlier).where(F.col("offset").between(*span))
+        records = records.join(ids, RECORD_ID, "left_anti")
+    records.select(*RECORD_ID).distinct().write.mode("overwrite").parquet(f"{ids_path}/{name}")
+    return records
+
+
 def write_batch(records: DataFrame, batch_id: int, spec: RecordSpec, scorer, outputs: ScoringOutputs,
-                streamed: bool = True) -> None:
-    """Score one micro-batch (or, with ``streamed=False``, a whole landed
-    table, whose copies are dropped here) and write every output."""
+                ids_path: str | None = None) -> None:
+    """Score one micro-batch and write every output.  With ``ids_path``, copies
+    of records are dropped, also those of earlier micro-batches."""
     label = f"{batch_id:012d}"
     records = spread(records).persist()
-    # Counting reads every partition, as the stream's de-duplication state
-    # requires; a batch with no rows writes nothing.
-    if records.count() == 0:
+    if records.isEmpty():  # nothing to write
         records.unpersist()
         return
     # One decode feeds the scored, rejected and quarantined rows.
-    decoded = decode_inputs(records, spec)
-    if not streamed:
-        decoded = once_per_record(decoded)
+    if ids_path:
+        decoded = once_per_record(decode_inputs(first_landed(records, batch_id, ids_path), spec))
+    else:
+        decoded = decode_inputs(records, spec)
     decoded = decoded.persist()
     scored = score_valid(valid_rows(decoded, spec), spec, scorer).persist()
     try:
@@ -130,7 +146,7 @@ def write_batch(records: DataFrame, batch_id: int, spec: RecordSpec, scorer, out
 
 def start_scoring(spark: SparkSession, source: Transport, outputs: ScoringOutputs, scorer, spec: RecordSpec,
                   checkpoint: str, *, starting: str = "earliest", max_per_trigger: int | None = None,
-                  trigger: dict | None = None, dedupe_delay: str | None = DEFAULT_DEDUPE_DELAY,
+                  trigger: dict | None = None,
                   fail_on_data_loss: bool = False, state_partitions: int | None = None) -> StreamingQuery:
     """Start the scoring query; it resumes from ``checkpoint`` when one exists.
 
@@ -138,25 +154,31 @@ def start_scoring(spark: SparkSession, source: Transport, outputs: ScoringOutput
     new (for a folder topic the checkpoint is first primed with the files
     already present).  ``trigger`` takes ``DataStreamWriter.trigger`` keywords,
     e.g. ``{"availableNow": True}`` or ``{"processingTime": "5 seconds"}``.
-    ``state_partitions`` sets the number of de-duplication state stores for a
-    new checkpoint (see ``query_session``).
+    ``state_partitions`` sets the number of shuffle partitions of the
+    micro-batches (see ``query_session``).
     """
     qs = query_session(spark, state_partitions)
 
     def build() -> DataFrame:
-        s = read_stream(qs, source, starting=starting, max_per_trigger=max_per_trigger,
-                        fail_on_data_loss=fail_on_data_loss)
-        return deduplicated(s, dedupe_delay)
-
-    if starting == "latest" and source.is_folder and not fs.exists(qs, f"{checkpoint}/commits"):
-        # Reading what is present into the checkpoint (and its de-duplication
-        # state) without output makes a new start skip it.
-        primer = build().writeStream.foreachBatch(lambda df, i: df.write.format("noop").mode("overwrite").save()) \
-            .option("checkpointLocation", checkpoint).trigger(availableNow=True).start()
-        primer.awaitTermination()
+        return read_stream(qs, source, starting=starting, max_per_trigger=max_per_trigger,
+                           fail_on_data_loss=fail_on_data_loss)
+
+    ids_path = f"{checkpoint}/handled" if source.is_folder else None
+    begun, skipped = f"{checkpoint}/skip-begun", f"{checkpoint}/skip-done"
+    if starting == "latest" and source.is_folder and not fs.exists(qs, skipped) and (
+            fs.exists(qs, begun) or not fs.exists(qs, f"{checkpoint}/commits")):
+        # Taking the ids of what is present into the checkpoint, without output, makes
+        # a new start skip it; one that stopped partway goes on here.
+        def skip(records: DataFrame, batch_id: int) -> None:
+            first_landed(records, batch_id, ids_path)
+
+        fs.make_dir(qs, begun)
+        run_available(build().writeStream.foreachBatch(skip)
+                      .option("checkpointLocation", checkpoint).trigger(availableNow=True).start())
+        fs.make_dir(qs, skipped)
 
     writer = build().writeStream.foreachBatch(
-        lambda df, batch_id: write_batch(df, batch_id, spec, scorer, outputs, streamed=dedupe_delay is not None)) \
+        lambda df, batch_id: write_batch(df, batch_id, spec, scorer, outputs, ids_path)) \
         .option("checkpointLocation", checkpoint)
     if trigger:
         writer = writer.trigger(**trigger)
