@@ -7,7 +7,7 @@ import pytest
 from pyspark.sql import functions as F
 
 from vitalstream.llm.language import identify_languages
-from vitalstream.llm.licenses import TEMPLATES, align, scan_licenses
+from vitalstream.llm.licenses import TEMPLATES, align, common, find_notice, scan_licenses, words_of
 from vitalstream.llm.quality import fit_quality, isotonic
 from vitalstream.llm.revisits import canonical_url, resolve_revisits
 
@@ -59,9 +59,17 @@ def test_notices_are_found_when_changed_repeated_or_late(spark):
     assert found == {(1, "apache-2.0"): (1, 15_000), (2, "mit"): (1, 0), (3, "mit-grant"): (0.97, 0)}
 
 
+@pytest.mark.parametrize("text", ["Released under the MIT Licence.", "Dieses Werk: Released under MIT License.",
+                                  "of the license: released under the MIT, released under the MIT, under the terms"])
+def test_notices_may_lack_a_fifth_of_their_words(text):
+    assert find_notice(words_of(text), words_of(TEMPLATES["mit"]), 0.8)[0] == 0.8
+    assert find_notice(words_of(text.replace("under", "by")), words_of(TEMPLATES["mit"]), 0.8) is None
+
+
 def test_alignment_rises_in_both():
     assert align(list("xaybzc"), list("abc")) == [(1, 0), (3, 1), (5, 2)]
     assert len(align(list("cab"), list("abc"))) == 2
+    assert common(list("xabcabcy"), list("abc")) in ([(1, 0), (2, 1), (3, 2)], [(4, 0), (5, 1), (6, 2)])
 
 
 @pytest.mark.parametrize("slice_seconds", [10, 86_400])

@@ -7,6 +7,7 @@ gaps between are aligned in the same way.
 
 from __future__ import annotations
 
+import math
 import re
 from bisect import bisect_left
 from collections import Counter
@@ -68,21 +69,54 @@ def align(text: list[str], template: list[str]) -> list[tuple[int, int]]:
     return sorted(pairs)
 
 
+def common(text: list[str], template: list[str]) -> list[tuple[int, int]]:
+    """Like ``align``, with as many pairs as there can be.
+
+    Every row of bits has a 0 where one more word of the template agrees.
+    """
+    places: dict[str, int] = {}
+    for j, w in enumerate(template):
+        places[w] = places.get(w, 0) | 1 << j
+    every = (1 << len(template)) - 1
+    rows = [every]
+    for w in text:
+        agree = rows[-1] & places.get(w, 0)
+        rows.append((rows[-1] + agree | rows[-1] - agree) & every)
+    pairs, i, j = [], len(text), len(template)
+    while i and j:
+        if rows[i] >> j - 1 & 1:
+            j -= 1
+        elif not rows[i - 1] >> j - 1 & 1:
+            i -= 1
+        else:
+            i, j = i - 1, j - 1
+            pairs.append((i, j))
+    return pairs[::-1]
+
+
+def may_miss(size: int, least: float) -> int:
+    """How many of ``size`` words a copy may lack that keeps ``least`` of them."""
+    return size - math.ceil(least * size - 1e-9)
+
+
 def find_notice(text: list[str], template: list[str], least: float) -> tuple[float, int, int] | None:
     """Best ``coverage, first word, word after the last`` of ``template`` in ``text``; None below ``least``.
 
     A copy that keeps ``least`` of the words has at least one of any set of
     words that make up more than the rest, so it is enough to align the
-    surroundings of the template's rarest words.
+    surroundings of the template's rarest words.  Where words repeat, anchors can
+    be missing or lead astray, so an incomplete alignment is compared with the longest one.
     """
     wanted, size = Counter(template), len(template)
+    spare = may_miss(size, least)
+    enough = size - spare
     where: dict[str, list[int]] = {w: [] for w in wanted}
     for i, w in enumerate(text):
         if w in where:
             where[w].append(i)
-    if sum(min(n, len(where[w])) for w, n in wanted.items()) < least * size:
+    if sum(min(n, len(where[w])) for w, n in wanted.items()) < enough:
         return None
-    best, spare, starts = None, (1 - least) * size, set()
+    best, starts = None, set()
     for w in sorted(wanted, key=lambda w: len(where[w])):
         starts.update(i // size for i in where[w])
         spare -= wanted[w]
@@ -90,8 +124,11 @@ def find_notice(text: list[str], template: list[str], least: float) -> tuple[flo
             break
     for block in sorted(starts):
         first = max(0, (block - 1) * size)
-        pairs = align(text[first:(block + 2) * size], template)
-        if pairs and len(pairs) >= least * size and (best is None or len(pairs) / size > best[0]):
+        around = text[first:(block + 2) * size]
+        pairs = align(around, template)
+        if len(pairs) < size:
+            pairs = max(pairs, common(around, template), key=len)
+        if pairs and len(pairs) >= enough and (best is None or len(pairs) / size > best[0]):
             best = (len(pairs) / size, first + pairs[0][0], first + pairs[-1][0] + 1)
     return best
 
@@ -113,7 +150,7 @@ def scan_licenses(docs: DataFrame, templates: dict[str, str] = TEMPLATES, least:
                 words = words_of(text)
                 some = set(words)
                 for name, template in wanted.items():
-                    if len(some.intersection(template)) >= least * len(set(template)) - (1 - least) * len(template) \
+                    if len(some.intersection(template)) >= len(set(template)) - may_miss(len(template), least) \
                             and (notice := find_notice(words, template, least)):
                         found.append((row, name, *notice))
             rows, *columns = zip(*found, strict=True) if found else [[]] * 5
