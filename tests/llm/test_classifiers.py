@@ -84,6 +84,13 @@ def test_revisits_refer_to_the_latest_earlier_response(spark, slice_seconds):
                      6: (None, "missing", None), 7: (None, "missing", None), 8: (None, "missing", None)}
 
 
+def test_captures_without_url_do_not_answer_each_other(spark):
+    at = lambda s: dt.datetime(2024, 1, 1, 0, 0, s)
+    rows = [(1, None, at(1), 200, {"ETag": "x"}), (2, None, at(2), 304, {"ETag": "x"}), (2, None, at(1), 200, {"ETag": "x"})]
+    found = resolve_revisits(spark.createDataFrame(rows, "record_id long, url string, time timestamp, status int, headers map<string,string>"))
+    assert [tuple(r) for r in found.collect()] == [(2, None, None, "missing", None)]
+
+
 def test_canonical_urls(spark):
     urls = {"HTTP://Ex.org": "ex.org/", "https://ex.org:443/A?b=1#c": "ex.org/A?b=1", "http://ex.org:8080/": "ex.org:8080/", "": "/"}
     table = spark.createDataFrame([(u,) for u in urls], "url string")

@@ -34,10 +34,11 @@ def resolve_revisits(captures: DataFrame, slice_seconds: int = 86_400) -> DataFr
     lower = F.map_from_entries(F.array_distinct(F.transform(F.map_entries("headers"), lambda e: F.struct(F.lower(e["key"]), e["value"]))))
     rows = captures.select("record_id", "url", "time", "status", canonical_url(F.col("url")).alias("page"),
                            F.coalesce(lower, F.create_map().cast("map<string,string>")).alias("own"),
-                           F.floor(F.unix_timestamp("time") / slice_seconds).alias("slice"))
-    full = F.when((F.col("status") == 200) & F.col("time").isNotNull(), F.struct("time", "record_id", F.col("own").alias("stored")))
+                           # captures without url have nothing in common: each stands in a slice of its own
+                           F.when(F.col("url").isNull(), F.col("record_id")).otherwise(F.floor(F.unix_timestamp("time") / slice_seconds)).alias("slice"))
+    full = F.when((F.col("status") == 200) & F.col("time").isNotNull() & F.col("page").isNotNull(), F.struct("time", "record_id", F.col("own").alias("stored")))
     before = Window.partitionBy("page", "slice").orderBy("time", "record_id").rowsBetween(Window.unboundedPreceding, -1)
-    slices = rows.groupBy("page", "slice").agg(
+    slices = rows.where("page is not null").groupBy("page", "slice").agg(
         F.max_by(full, F.when(full.isNotNull(), F.struct("time", "record_id"))).alias("last"))
     earlier = Window.partitionBy("page").orderBy("slice").rowsBetween(Window.unboundedPreceding, -1)
     carried = slices.select(F.col("page").alias("p"), F.col("slice").alias("s"), F.last("last", ignorenulls=True).over(earlier).alias("carried"))
