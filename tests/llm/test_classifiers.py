@@ -7,7 +7,7 @@ import pytest
 from pyspark.sql import functions as F
 
 from vitalstream.llm.language import identify_languages
-from vitalstream.llm.licenses import TEMPLATES, align, common, find_notice, scan_licenses, words_of
+from vitalstream.llm.licenses import TEMPLATES, align, closest, find_notice, notices_in, scan_licenses, words_of
 from vitalstream.llm.quality import fit_quality, isotonic
 from vitalstream.llm.revisits import canonical_url, resolve_revisits
 
@@ -62,14 +62,24 @@ def test_notices_are_found_when_changed_repeated_or_late(spark):
 @pytest.mark.parametrize("text", ["Released under the MIT Licence.", "Dieses Werk: Released under MIT License.",
                                   "of the license: released under the MIT, released under the MIT, under the terms"])
 def test_notices_may_lack_a_fifth_of_their_words(text):
-    assert find_notice(words_of(text), words_of(TEMPLATES["mit"]), 0.8)[0] == 0.8
-    assert find_notice(words_of(text.replace("under", "by")), words_of(TEMPLATES["mit"]), 0.8) is None
+    assert {coverage for coverage, *_ in find_notice(words_of(text), words_of(TEMPLATES["mit"]), 0.8)} == {0.8}
+    assert find_notice(words_of(text.replace("under", "by")), words_of(TEMPLATES["mit"]), 0.8) == set()
+
+
+def test_common_licences_are_told_apart():
+    wanted = {name: words_of(text) for name, text in TEMPLATES.items()}
+    names = lambda text: {name for name, *_ in notices_in(words_of(text), wanted, 0.8)}
+    for name, text in TEMPLATES.items():
+        assert names(f"Some words before. {text} And some after.") == {name}
+    assert {"gpl-2.0-or-later", "lgpl-3.0", "agpl-3.0", "mpl-2.0", "isc", "cc-by-4.0"} <= set(TEMPLATES)
+    assert names("Licensed under CC BY-NC 4.0. Licensed under CC BY 4.0.") == {"cc-by-nc-4.0", "cc-by-4.0"}
+    assert names(TEMPLATES["lgpl-3.0-or-later"] + TEMPLATES["gpl-3.0-or-later"].replace("program", "file")) == {"lgpl-3.0-or-later", "gpl-3.0-or-later"}
 
 
 def test_alignment_rises_in_both():
     assert align(list("xaybzc"), list("abc")) == [(1, 0), (3, 1), (5, 2)]
     assert len(align(list("cab"), list("abc"))) == 2
-    assert common(list("xabcabcy"), list("abc")) in ([(1, 0), (2, 1), (3, 2)], [(4, 0), (5, 1), (6, 2)])
+    assert closest(list("xabxcabcy"), list("abc"), 2) == (3, 5, 8)
 
 
 @pytest.mark.parametrize("slice_seconds", [10, 86_400])
