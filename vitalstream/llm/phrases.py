@@ -24,11 +24,15 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from vitalstream.llm.common import read_table, ship_package, stored
+from vitalstream.session import work_dir
+from vitalstream.sources.fs import delete_made
 
 LONGEST = 5
 # Capitals in lower case, one sign for all that ends a piece, and one space.
 _SIGNS = bytes.maketrans(b"ABCDEFGHIJKLMNOPQRSTUVWXYZ,;:!?\n\x0b\x0c\r\t", b"abcdefghijklmnopqrstuvwxyz......... ")
-_RELATION = "lang string, phrases array<string>, counts array<long>, numbers array<int>, steps array<int>"
+_RELATION = "lang string, phrases array<string>, counts array<long>, numbers binary, steps binary"
+#: Frequent phrases are first looked up by a hash with so many values, a table of fixed size.
+_SLOTS = 2**20
 
 
 def _row(lang: str, phrases: pa.Array, counts: np.ndarray, numbers: np.ndarray, places: np.ndarray) -> pa.RecordBatch:
@@ -36,9 +40,10 @@ def _row(lang: str, phrases: pa.Array, counts: np.ndarray, numbers: np.ndarray,
     def whole(values: pa.Array) -> pa.Array:
         return pa.ListArray.from_arrays(pa.array([0, len(values)], pa.int32()), values)
 
-    steps = np.diff(places, prepend=0).astype(np.int32)
+    steps = np.diff(places, prepend=0)
     return pa.RecordBatch.from_arrays(
-        [pa.array([lang]), whole(phrases), whole(pa.array(counts, pa.int64())), whole(pa.array(numbers, pa.int32())), whole(pa.array(steps))],
+        [pa.array([lang]), whole(phrases), whole(pa.array(counts, pa.int64())),
+         pa.array([numbers.astype(np.int32).tobytes()]), pa.array([steps.astype(np.int32).tobytes()])],
         ["lang", "phrases", "counts", "numbers", "steps"])
 
 
@@ -77,17 +82,20 @@ def _longer(it: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
     """Join each block with itself: an occurrence of a frequent phrase, and one that starts a word later."""
     for batch in it:
         for i in range(len(batch)):
-            lang, phrases, numbers, steps, frequent = (batch.column(c)[i] for c in ("lang", "phrases", "numbers", "steps", "frequent"))
-            phrases, numbers = phrases.values, numbers.values.to_numpy()
-            kept = np.zeros(len(phrases), bool)
-            kept[frequent.values.to_numpy()] = True
-            here = kept[numbers]
-            places, numbers = np.cumsum(steps.values.to_numpy())[here], numbers[here].astype(np.int64)
+            lang, numbers, steps, frequent = (batch.column(c)[i] for c in ("lang", "numbers", "steps", "frequent"))
+            numbers, steps = (np.frombuffer(part.as_py(), np.int32) for part in (numbers, steps))
+            known, phrases = frequent.values.field("number").to_numpy(), frequent.values.field("phrase")
+            among = np.full(max(numbers.max(initial=0), known.max()) + 1, -1)
+            among[known] = np.arange(len(known))
+            numbers = among[numbers]
+            here = numbers >= 0
+            places, numbers = np.cumsum(steps)[here], numbers[here]
             follows = np.flatnonzero(np.diff(places) == 1)
-            pairs, numbers, counts = np.unique(numbers[follows] * len(phrases) + numbers[follows + 1], return_inverse=True, return_counts=True)
-            first, second = (phrases.take(pa.array(part)) for part in np.divmod(pairs, max(len(phrases), 1)))
-            last = pc.replace_substring_regex(second, r"(?s)^.* ", "")
-            yield _row(lang.as_py(), pc.binary_join_element_wise(first, last, " "), counts, numbers, places[follows])
+            pairs, longer, counts = np.unique(numbers[follows] * len(known) + numbers[follows + 1], return_inverse=True, return_counts=True)
+            first, second = np.divmod(pairs, len(known))
+            last = pc.replace_substring_regex(phrases, r"(?s)^.* ", "")
+            yield _row(lang.as_py(), pc.binary_join_element_wise(phrases.take(pa.array(first)), last.take(pa.array(second)), " "),
+                       counts, longer, places[follows])
 
 
 def frequent_phrases(texts: DataFrame, least: int = 100, longest: int = LONGEST) -> tuple[DataFrame, DataFrame]:
@@ -95,18 +103,27 @@ def frequent_phrases(texts: DataFrame, least: int = 100, longest: int = LONGEST)
     times in their language, and ``lang, n``: all its words."""
     spark = texts.sparkSession
     ship_package(spark)
-    relation, found, words = word_occurrences(texts), [], None
+    relation, found, words, before = word_occurrences(texts), [], None, None
     for size in range(1, longest + 1):
-        relation = stored(relation.withColumn("block", F.monotonically_increasing_id()), f"phrases-{size}")
+        path = f"{work_dir(spark, f'phrases-{size}')}/relation"
+        relation.withColumn("block", F.monotonically_increasing_id()).write.parquet(path)
+        relation = spark.read.parquet(path)
+        if before:
+            delete_made(spark, before)
+        before = path
         groups = relation.select("block", "lang", F.posexplode(F.arrays_zip("phrases", "counts")).alias("number", "group")) \
             .select("block", "lang", "number", F.col("group.phrases").alias("phrase"), F.col("group.counts").alias("n"))
         if size == 1:
-            words = relation.groupBy("lang").agg(F.sum(F.aggregate("counts", F.lit(0).cast("long"), lambda a, b: a + b)).alias("n"))
-        found.append(stored(groups.groupBy("lang", "phrase").agg(F.sum("n").alias("a")).where(F.col("a") >= least)
-                            .select("lang", "phrase", F.lit(size).alias("size"), "a"), f"frequent-{size}"))
+            words = stored(groups.groupBy("lang").agg(F.sum("n").alias("n")), "words")
+        frequent = stored(groups.groupBy("lang", "phrase").agg(F.sum("n").alias("a")).where(F.col("a") >= least)
+                          .select("lang", "phrase", F.lit(size).alias("size"), "a"), f"frequent-{size}")
+        found.append(frequent)
         if size < longest:
-            frequent = groups.join(found[-1], ["lang", "phrase"], "left_semi").groupBy("block").agg(F.collect_list("number").alias("frequent"))
-            relation = relation.select("block", "lang", "phrases", "numbers", "steps").join(frequent, "block").drop("block").mapInArrow(_longer, _RELATION)
+            slot = F.pmod(F.xxhash64("lang", "phrase"), F.lit(_SLOTS)).alias("slot")
+            likely = groups.select("*", slot).join(F.broadcast(frequent.select(slot).distinct()), "slot", "left_semi")
+            kept = likely.join(frequent, ["lang", "phrase"], "left_semi").groupBy("block").agg(F.collect_list(F.struct("number", "phrase")).alias("frequent"))
+            relation = relation.select("block", "lang", "numbers", "steps").join(kept, "block").drop("block").mapInArrow(_longer, _RELATION)
+    delete_made(spark, before)
     return reduce(DataFrame.unionByName, found), words
 
 
