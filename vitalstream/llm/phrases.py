@@ -6,7 +6,7 @@ start.  It is stored, joined with itself where one occurrence starts right
 after another in the same piece, and the longer phrases so found are counted
 over the whole corpus.  A semi-join leaves the frequent ones for the next length.
 
-A row of a relation is a block: a few megabytes of texts in one language, with
+A row of a relation is a block: a megabyte or two of texts in one language, with
 the block's phrases and, for each occurrence, the number of its phrase and the
 distance from the place before it.  Only each block's distinct phrases are
 shuffled for counting, so a phrase that stands everywhere is no burden.
@@ -59,7 +59,7 @@ def _words(lang: str, texts: list[bytes]) -> pa.RecordBatch:
     return _row(lang, words, np.bincount(numbers, minlength=len(words)), numbers, places)
 
 
-def word_occurrences(texts: DataFrame, block_size: int = 4_000_000) -> DataFrame:
+def word_occurrences(texts: DataFrame, block_size: int = 1_500_000) -> DataFrame:
     """The relation of single words, from ``text`` and ``lang`` (null: ``und``)."""
     def blocks(it: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         waiting: dict[str, list[bytes]] = {}
