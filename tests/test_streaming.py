@@ -169,3 +169,30 @@ def test_holdout_replay_stream_equals_batch(spark):
     assert len(out) == skip_invalid(hold, spec_of(spark, d)).count()
     assert all(r.stream_probability == r.batch_probability for r in out)
     assert all(r.predicted_death_event == int(r.stream_probability > 0.5) for r in out)
+
+
+def test_copies_landed_in_a_later_run_count_once_in_every_monitoring_stream(spark, scratch):
+    preds = predictions(spark, data_dir("sf0.001"))
+    t = Transport.folder(f"{scratch}/preds", "clinical_predictions")
+    land(preds.where("offset % 2 = 0"), t, "0000")
+    jobs = {"keyed": S.stream_latest_per_key, "confusion": S.stream_confusion_counts, "written": S.write_prediction_stream, "last": S.stream_last_n}
+    for name, job in jobs.items():
+        job(spark, t, f"{scratch}/{name}")
+    S.stream_message_count(spark, [t], f"{scratch}/count")
+    land(preds, t, "0001")
+    decoded = decode_predictions(preds)
+    got = {name: job(spark, t, f"{scratch}/{name}") for name, job in jobs.items()}
+    assert got["keyed"].exceptAll(latest_per_key(decoded).select(*got["keyed"].columns)).count() == 0
+    assert got["confusion"].groupBy().sum("messages").first()[0] == decoded.where("actual_death_event is not null").count()
+    records = preds.select("partition", "offset").distinct().count()
+    assert got["written"].count() == records == S.stream_message_count(spark, [t], f"{scratch}/count").first().messages
+    assert got["last"].exceptAll(last_n(decoded, 50).select(*got["last"].columns)).count() == 0
+
+
+def test_input_stream_from_latest_leaves_out_what_was_there(spark, scratch):
+    recs, t = inputs(spark, data_dir("sf0.001")), Transport.folder(f"{scratch}/in", "clinical_input")
+    land(recs.where("offset < 100"), t, "0000")
+    assert S.read_input_stream(spark, t, f"{scratch}/out", starting="latest").count() == 0
+    land(recs.where("offset >= 100"), t, "0001")
+    got = S.read_input_stream(spark, t, f"{scratch}/out", starting="latest")
+    assert got.count() == recs.where("offset >= 100").select("partition", "offset").distinct().count()

@@ -83,6 +83,13 @@ def latest_per_key(decoded: DataFrame, key_col: str = "key") -> DataFrame:
         F.col("last.timestamp").alias("last_timestamp"))
 
 
+def merge_latest(rows: DataFrame) -> DataFrame:
+    """One row per key from several results of ``latest_per_key`` over different messages."""
+    last = ["last_timestamp", "partition", "offset", "predicted_death_event", "death_probability", "actual_death_event"]
+    merged = rows.groupBy("key").agg(F.sum("messages").cast("long").alias("messages"), F.max(F.struct(*last)).alias("last"))
+    return merged.select("key", "messages", *[F.col(f"last.{c}").alias(c) for c in last])
+
+
 def daily_predictions(decoded: DataFrame) -> DataFrame:
     """Per UTC day of the broker timestamp: messages, predicted ones, mean
     probability (over messages that held one), labelled and actual ones."""

@@ -5,10 +5,10 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from vitalstream.functions.time import utc_day
 from vitalstream.operators import metrics as M
 from vitalstream.operators import recent as RC
-from vitalstream.operators.messages import prediction_features
+from vitalstream.operators.messages import RECORD_ID, prediction_features
+from vitalstream.operators.offsets import inside, intervals_of, merged
 from vitalstream.plans.common import decoded_predictions, forest_of, predictions, spec_of
 from vitalstream.plans.oracle_parts import (
     FEATURE_FIELDS, PREDICTION_DOCS, all_features_valid, decoded_predictions_cte, exact_auc_sql, forest_walk, kind,
@@ -193,43 +193,52 @@ FROM src JOIN p USING ("partition", "offset")"""
 RESCORE_PREDICTION_MESSAGES_SQL = _rescore_sql()
 
 
-# ---------------------------------------------------------------- keyed latest state, merged by day
+def precision_recall_by_threshold(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Precision, recall and F1 of the streamed predictions at every whole-percent
+    threshold, to choose where a predicted death is flagged."""
+    return M.threshold_metrics(_labelled_scores(spark, tables_dir), "death_probability", "actual_death_event", [i / 100 for i in range(101)])
+
 
-KEYED_COLUMNS = ["key", "messages", "partition", "offset", "predicted_death_event", "death_probability",
-                 "actual_death_event", "last_timestamp"]
+def calibration_by_probability_band(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Predicted death probability against the share of actual deaths in ten
+    bands, to see whether a stated risk can be taken at its word."""
+    scores = _labelled_scores(spark, tables_dir)
+    bounds = F.array(*[F.lit(i / 10) for i in range(1, 10)])
+    band = F.size(F.filter(bounds, lambda b: b <= F.col("death_probability"))).alias("band")
+    return scores.where(F.col("death_probability").between(0, 1) & F.col("actual_death_event").isin(0, 1)).groupBy(band).agg(
+        F.count(F.lit(1)).alias("messages"), F.sum(F.col("actual_death_event").cast("long")).alias("deaths"),
+        F.avg("death_probability").alias("mean_probability"), F.avg("actual_death_event").alias("death_rate"))
 
 
-def upsert_days(spark: SparkSession, table_path: str, decoded: DataFrame, day_col: str = "day") -> str:
+# ---------------------------------------------------------------- keyed latest state, merged by day
+
+def upsert_days(spark: SparkSession, table_path: str, decoded: DataFrame) -> str:
     """Upsert decoded messages into the keyed table, one version per call.
 
     The table holds per key the message count and the last message in arrival
-    order (``rows/``), and the broker position of every message merged so far
-    (``merged/``, by UTC day).  Messages merged before are left out, so merging
-    a day twice changes nothing and messages that arrive late for a day are
-    added.  Only the positions of the days at hand are read.  The merge (count
-    sum, latest by arrival) does not depend on order, so one call with several
-    days gives the same table as one call per day; a daily job passes one day,
-    a backfill many.  Each call writes a new version folder and returns its path.
+    order (``rows/``), and the offsets merged so far as intervals (``merged/``).
+    Messages merged before are left out, so merging a day twice changes nothing
+    and messages that arrive late for a day are added.  The merge does not
+    depend on order: one call with several days gives the same table as one
+    call per day, so a daily job passes one day and a backfill many.
+
+    Each call writes a new version folder and returns its path.  A version
+    counts once it is marked ``done``; what a stopped call left is written over.
     """
-    versions = [d for d in fs.list_dirs(spark, table_path) if d.startswith("v=")]
-    target = f"{table_path}/v={len(versions):06d}"
-    position = ["partition", "offset"]
-    fresh = decoded.withColumn("__day", F.coalesce(F.col(day_col).cast("string"), F.lit("none")))
+    versions = [d for d in fs.list_dirs(spark, table_path) if d.startswith("v=") and fs.exists(spark, f"{table_path}/{d}/done")]
+    target = f"{table_path}/v={int(versions[-1].removeprefix('v=')) + 1 if versions else 0:06d}"
+    positions = intervals_of(decoded)
     if versions:
-        days = [r[0] for r in fresh.select("__day").distinct().collect()]
-        merged_before = spark.read.parquet(*[f"{table_path}/{v}/merged" for v in versions]).where(F.col("merged_day").isin(days))
-        fresh = fresh.join(merged_before.select(*position), position, "left_anti")
-    fresh = fresh.persist()
-    rows = RC.latest_per_key(fresh.drop("__day")).select(*KEYED_COLUMNS)
+        last = f"{table_path}/{versions[-1]}"
+        before = spark.read.parquet(f"{last}/merged")
+        positions = merged(positions.unionByName(before))
+        decoded = decoded.join(inside(decoded, before), RECORD_ID, "left_anti")
+    rows = RC.latest_per_key(decoded)
     if versions:
-        rows = spark.read.parquet(f"{table_path}/{versions[-1]}/rows").select(*KEYED_COLUMNS).unionByName(rows)
-    last = F.max(F.struct("last_timestamp", "partition", "offset", "predicted_death_event", "death_probability",
-                          "actual_death_event"))
-    merged = rows.groupBy("key").agg(F.sum("messages").cast("long").alias("messages"), last.alias("l"))
-    merged.select("key", "messages", *[F.col(f"l.{c}").alias(c) for c in KEYED_COLUMNS[2:]]) \
-        .write.mode("overwrite").parquet(f"{target}/rows")
-    fresh.select(*position, F.col("__day").alias("merged_day")).write.mode("overwrite").parquet(f"{target}/merged")
-    fresh.unpersist()
+        rows = RC.merge_latest(rows.unionByName(spark.read.parquet(f"{last}/rows")))
+    rows.write.mode("overwrite").parquet(f"{target}/rows")
+    positions.write.mode("overwrite").parquet(f"{target}/merged")
+    fs.make_dir(spark, f"{target}/done")
     return target
 
 
@@ -237,7 +246,7 @@ def latest_prediction_by_key(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Merge the prediction messages into a keyed table by UTC day, keeping per
     key its message count and latest prediction and outcome (a backfill of
     every day in one upsert)."""
-    decoded = decoded_predictions(spark, tables_dir).withColumn("day", utc_day(F.col("timestamp")))
+    decoded = decoded_predictions(spark, tables_dir)
     table = f"{work_dir(spark, 'latest-by-key')}/table"
     path = upsert_days(spark, table, decoded)
     return spark.read.parquet(f"{path}/rows").drop("last_timestamp")

@@ -7,23 +7,27 @@ Topics here are folder topics (see ``vitalstream.sources.transport``); a Kafka
 
 from __future__ import annotations
 
+from functools import reduce
+
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from vitalstream.operators import training as TR
 from vitalstream.operators.forest import NodeForest
+from vitalstream.operators.messages import once_per_record
 from vitalstream.operators.recent import chart_series
 from vitalstream.plans.common import ID, forest_of, spec_of
 from vitalstream.plans.model import fitted_model, holdout_messages, written_split
 from vitalstream.plans.scoring import score_valid_records
 from vitalstream.session import query_session, work_dir
 from vitalstream.sources import fs
-from vitalstream.sources.transport import Transport, publish, read_stream
+from vitalstream.sources.transport import BROKER_COLUMNS, BROKER_SCHEMA, Transport, publish, read_stream
 from vitalstream.spec import RecordSpec
 from vitalstream.streaming import monitor as MON
 from vitalstream.streaming.scoring import (
-    ScoringOutputs, deduplicated, read_outputs, run_available, scored_columns, start_scoring,
+    ScoringOutputs, read_outputs, run_available, scored_columns, skip_present, start_scoring,
 )
+from vitalstream.streaming.state import new_records, remembered
 
 AVAILABLE_NOW = {"availableNow": True}
 
@@ -31,31 +35,39 @@ AVAILABLE_NOW = {"availableNow": True}
 # ---------------------------------------------------------------- topic in, files out
 
 
+def _append_new(stream: DataFrame, out_dir: str, folder: str) -> None:
+    """Append the rows of each broker record once to ``out_dir/folder``, one sub-folder per micro-batch."""
+    def process(batch: DataFrame, batch_id: int) -> None:
+        once_per_record(new_records(batch, batch_id, f"{out_dir}/received")).write.mode("overwrite").parquet(f"{out_dir}/{folder}/batch={batch_id:012d}")
+
+    run_available(MON.each_batch(stream, process, f"{out_dir}/checkpoint", AVAILABLE_NOW))
+
+
 def read_input_stream(spark: SparkSession, source: Transport, out_dir: str, starting: str = "earliest",
-                      max_per_trigger: int | None = None,
-        state_partitions: int | None = None) -> DataFrame:
+                      max_per_trigger: int | None = None, state_partitions: int | None = None) -> DataFrame:
     """Subscribe to the input topic, tolerate lost offsets, and land each broker
-    record once with key and value as text; returns the landed rows."""
-    stream = deduplicated(read_stream(query_session(spark, state_partitions), source, starting=starting, max_per_trigger=max_per_trigger))
-    rows = stream.select("partition", "offset", F.col("key").cast("string").alias("key"),
-                         F.col("value").cast("string").alias("value"), "timestamp")
-    q = rows.writeStream.format("parquet").option("path", f"{out_dir}/rows") \
-        .option("checkpointLocation", f"{out_dir}/checkpoint").trigger(**AVAILABLE_NOW).start()
-    run_available(q)
-    return spark.read.parquet(f"{out_dir}/rows")
+    record once with key and value as text; returns the landed rows.
+
+    ``starting='latest'`` leaves out what the topic holds at the first start."""
+    session = query_session(spark, state_partitions)
+    if starting == "latest" and source.is_folder:
+        skip_present(read_stream(session, source), f"{out_dir}/checkpoint")
+    stream = read_stream(session, source, starting=starting, max_per_trigger=max_per_trigger)
+    _append_new(stream.select(*BROKER_COLUMNS), out_dir, "rows")
+    if not fs.exists(spark, f"{out_dir}/rows"):
+        return spark.createDataFrame([], "partition int, offset long, key string, value string, timestamp timestamp")
+    return spark.read.schema(BROKER_SCHEMA).parquet(f"{out_dir}/rows").select(
+        "partition", "offset", F.col("key").cast("string").alias("key"), F.col("value").cast("string").alias("value"), "timestamp")
 
 
 def write_prediction_stream(spark: SparkSession, source: Transport, out_dir: str,
-                            max_per_trigger: int | None = None,
-        state_partitions: int | None = None) -> DataFrame:
-    """Append each prediction record's key and value, unchanged, to a folder
-    sink (exactly once through the file sink's log); returns the sink's rows."""
-    stream = deduplicated(read_stream(query_session(spark, state_partitions), source, max_per_trigger=max_per_trigger))
-    q = stream.select("key", "value").writeStream.format("parquet").outputMode("append") \
-        .option("path", f"{out_dir}/sink").option("checkpointLocation", f"{out_dir}/checkpoint") \
-        .trigger(**AVAILABLE_NOW).start()
-    run_available(q)
-    return spark.read.parquet(f"{out_dir}/sink").select(
+                            max_per_trigger: int | None = None, state_partitions: int | None = None) -> DataFrame:
+    """Append each prediction record once to a folder, key and value unchanged; returns the folder's rows."""
+    stream = read_stream(query_session(spark, state_partitions), source, max_per_trigger=max_per_trigger)
+    _append_new(stream.select(*BROKER_COLUMNS), out_dir, "sink")
+    if not fs.exists(spark, f"{out_dir}/sink"):
+        return spark.createDataFrame([], "key string, value string")
+    return spark.read.schema(BROKER_SCHEMA).parquet(f"{out_dir}/sink").select(
         F.col("key").cast("string").alias("key"), F.col("value").cast("string").alias("value"))
 
 
@@ -196,24 +208,23 @@ def scoring_latency(spark: SparkSession, source: Transport, forest: NodeForest,
 # ---------------------------------------------------------------- monitoring
 
 
-def stream_last_n(spark: SparkSession, source: Transport, out_dir: str, n: int = 50,
-                  max_per_trigger: int | None = None, totals: bool = False,
-        state_partitions: int | None = None) -> DataFrame:
-    """Keep the latest ``n`` prediction messages across micro-batches; returns
-    the final snapshot."""
-    stream = read_stream(query_session(spark, state_partitions), source, max_per_trigger=max_per_trigger)
-    q = MON.start_last_n(spark, stream, f"{out_dir}/snapshot", f"{out_dir}/checkpoint", n=n,
-                         trigger=AVAILABLE_NOW, totals_path=f"{out_dir}/totals" if totals else None)
-    run_available(q)
-    return MON.read_latest_snapshot(spark, f"{out_dir}/snapshot").select(*MON.LAST_N_COLUMNS)
+def _predictions(spark: SparkSession, source: Transport, max_per_trigger: int | None, state_partitions: int | None) -> DataFrame:
+    return read_stream(query_session(spark, state_partitions), source, max_per_trigger=max_per_trigger)
+
+
+def stream_last_n(spark: SparkSession, source: Transport, out_dir: str, n: int = 50, max_per_trigger: int | None = None,
+                  totals: bool = False, state_partitions: int | None = None) -> DataFrame:
+    """Keep the latest ``n`` prediction messages across micro-batches; returns them."""
+    run_available(MON.start_last_n(_predictions(spark, source, max_per_trigger, state_partitions), f"{out_dir}/latest", f"{out_dir}/checkpoint",
+                                   n=n, trigger=AVAILABLE_NOW, received=f"{out_dir}/received" if totals else None))
+    return MON.read_state(spark, f"{out_dir}/latest", MON.LAST_N)
 
 
 def monitor_recent_predictions(spark: SparkSession, source: Transport, out_dir: str, n: int = 50,
-                               max_per_trigger: int | None = None,
-        state_partitions: int | None = None) -> DataFrame:
+                               max_per_trigger: int | None = None, state_partitions: int | None = None) -> DataFrame:
     """The monitor's view: the latest ``n`` predictions numbered by arrival
-    beside their actual outcomes, with the two chart series; the running
-    total of messages received is kept in ``out_dir/totals``."""
+    beside their actual outcomes, with the two chart series; ``received_total``
+    tells how many messages came in."""
     snap = stream_last_n(spark, source, out_dir, n=n, max_per_trigger=max_per_trigger, totals=True,
                          state_partitions=state_partitions)
     series = chart_series(MON.numbered(snap))
@@ -222,38 +233,38 @@ def monitor_recent_predictions(spark: SparkSession, source: Transport, out_dir:
 
 
 def received_total(spark: SparkSession, out_dir: str) -> int:
-    return int(MON.read_latest_snapshot(spark, f"{out_dir}/totals").first()["messages"])
+    return sum(r.messages for r in remembered(spark, f"{out_dir}/received").collect())
 
 
 def stream_message_count(spark: SparkSession, sources: list[Transport], out_dir: str,
-                         max_per_trigger: int | None = None,
-        state_partitions: int | None = None) -> DataFrame:
+                         max_per_trigger: int | None = None, state_partitions: int | None = None) -> DataFrame:
     """Running total of broker records received per topic, malformed ones included."""
-    streams = [read_stream(query_session(spark, state_partitions), s, max_per_trigger=max_per_trigger) for s in sources]
-    union = streams[0]
-    for s in streams[1:]:
-        union = union.unionByName(s)
-    q = MON.start_message_counts(spark, union, f"{out_dir}/snapshot", f"{out_dir}/checkpoint",
-                                 trigger=AVAILABLE_NOW)
-    run_available(q)
-    return MON.read_latest_snapshot(spark, f"{out_dir}/snapshot")
+    streams = [_predictions(spark, s, max_per_trigger, state_partitions) for s in sources]
+    run_available(MON.start_message_counts(reduce(DataFrame.unionByName, streams), f"{out_dir}/received", f"{out_dir}/checkpoint", AVAILABLE_NOW))
+    return remembered(spark, f"{out_dir}/received")
 
 
 def stream_confusion_counts(spark: SparkSession, source: Transport, out_dir: str,
-                            max_per_trigger: int | None = None,
-        state_partitions: int | None = None) -> DataFrame:
+                            max_per_trigger: int | None = None, state_partitions: int | None = None) -> DataFrame:
     """Predicted against actual counts maintained as the prediction stream runs."""
-    q = MON.start_confusion_counts(spark, read_stream(query_session(spark, state_partitions), source, max_per_trigger=max_per_trigger),
-                                   f"{out_dir}/snapshot", f"{out_dir}/checkpoint", trigger=AVAILABLE_NOW)
-    run_available(q)
-    return MON.read_latest_snapshot(spark, f"{out_dir}/snapshot")
+    run_available(MON.start_confusion_counts(_predictions(spark, source, max_per_trigger, state_partitions), f"{out_dir}/confusion",
+                                             f"{out_dir}/checkpoint", AVAILABLE_NOW))
+    return MON.read_state(spark, f"{out_dir}/confusion/counts", MON.CONFUSION)
 
 
 def stream_latest_per_key(spark: SparkSession, source: Transport, out_dir: str,
-                          max_per_trigger: int | None = None,
-        state_partitions: int | None = None) -> DataFrame:
-    """Latest prediction per message key, kept as keyed streaming state."""
-    q = MON.start_latest_per_key(spark, read_stream(query_session(spark, state_partitions), source, max_per_trigger=max_per_trigger),
-                                 f"{out_dir}/changes", f"{out_dir}/checkpoint", trigger=AVAILABLE_NOW)
-    run_available(q)
-    return MON.read_latest_per_key(spark, f"{out_dir}/changes")
+                          max_per_trigger: int | None = None, state_partitions: int | None = None) -> DataFrame:
+    """Latest prediction per message key, kept up to date as the stream runs."""
+    run_available(MON.start_latest_per_key(_predictions(spark, source, max_per_trigger, state_partitions), f"{out_dir}/latest",
+                                           f"{out_dir}/checkpoint", AVAILABLE_NOW))
+    return MON.read_latest_per_key(spark, f"{out_dir}/latest")
+
+
+def stream_death_alerts(spark: SparkSession, source: Transport, out_dir: str,
+                        max_per_trigger: int | None = None, state_partitions: int | None = None) -> DataFrame:
+    """One alert whenever a key's predicted outcome turns to death; returns all alerts so far."""
+    run_available(MON.start_alerts(_predictions(spark, source, max_per_trigger, state_partitions), f"{out_dir}/run",
+                                   f"{out_dir}/checkpoint", AVAILABLE_NOW))
+    if not fs.exists(spark, f"{out_dir}/run/alerts"):
+        return spark.createDataFrame([], MON.ALERTS)
+    return read_outputs(spark, f"{out_dir}/run/alerts")

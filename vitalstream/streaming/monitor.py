@@ -1,159 +1,122 @@
 """Monitoring streams over the prediction topic.
 
-* ``start_last_n``: the latest N predictions, a count-based sliding window.
-  Spark has no sort on an append stream, so each micro-batch keeps its own top
-  N, merges them with the previous snapshot and writes a new snapshot named by
-  the batch id.  A replayed batch rebuilds the same snapshot.
-* ``start_latest_per_key``: latest prediction per message key, a streaming
-  aggregation (state in the checkpoint); each batch writes only the keys it
-  changed, and readers take each key's newest row.
-* ``start_confusion_counts`` and ``start_message_counts``: running counts in
-  complete mode, snapshot per batch.
+Every job handles its micro-batches in turn and keeps its result as state in
+folders beside the checkpoint (``vitalstream.streaming.state``).  A broker
+record counts once, however late a copy of it is landed, and a micro-batch
+that is run again after a stop changes nothing.
 """
 
 from __future__ import annotations
 
+from collections.abc import Callable
+
 from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
 
+from vitalstream.operators.alerts import alerts, last_predictions
 from vitalstream.operators.messages import decode_predictions
-from vitalstream.operators.recent import ARRIVAL, last_n
-from vitalstream.sources import fs
-from vitalstream.streaming.scoring import DEFAULT_DEDUPE_DELAY, deduplicated
-
-LAST_N_COLUMNS = ["partition", "offset", "timestamp", "id", "predicted_death_event", "death_probability",
-                  "actual_death_event"]
-
+from vitalstream.operators.metrics import confusion
+from vitalstream.operators.recent import ARRIVAL, last_n, latest_per_key, merge_latest
+from vitalstream.streaming.state import KeyedRows, Tables, new_records
 
-def _label(batch_id: int) -> str:
-    return f"batch={batch_id:012d}"
+LAST_N = "partition int, offset long, timestamp timestamp, id string, predicted_death_event int, death_probability double, actual_death_event int"
+LATEST = "key string, messages long, partition int, offset long, predicted_death_event int, death_probability double, actual_death_event int"
+CONFUSION = "predicted_death_event int, actual_death_event int, messages long"
+ALERTS = "partition int, offset long, key string, death_probability double"
 
 
-def _previous(spark: SparkSession, path: str, batch_id: int) -> str | None:
-    """The newest snapshot folder written for a batch before ``batch_id``."""
-    older = [d for d in fs.list_dirs(spark, path) if d.startswith("batch=") and d < _label(batch_id)]
-    return f"{path}/{older[-1]}" if older else None
-
+def each_batch(stream: DataFrame, process: Callable[[DataFrame, int], None], checkpoint: str, trigger: dict | None) -> StreamingQuery:
+    """Start a query that passes every micro-batch with rows, persisted, to ``process``."""
+    def run(batch: DataFrame, batch_id: int) -> None:
+        batch = batch.persist()
+        try:
+            if not batch.isEmpty():
+                process(batch, batch_id)
+        finally:
+            batch.unpersist()
 
-def _writer(stream: DataFrame, checkpoint: str, trigger: dict | None, mode: str = "append"):
-    w = stream.writeStream.outputMode(mode).option("checkpointLocation", checkpoint)
-    return w.trigger(**trigger) if trigger else w
+    writer = stream.writeStream.foreachBatch(run).option("checkpointLocation", checkpoint)
+    return (writer.trigger(**trigger) if trigger else writer).start()
 
 
-def start_last_n(spark: SparkSession, predictions: DataFrame, snapshot_path: str, checkpoint: str, n: int = 50,
-                 trigger: dict | None = None, dedupe_delay: str | None = DEFAULT_DEDUPE_DELAY,
-                 totals_path: str | None = None) -> StreamingQuery:
-    """Keep the latest ``n`` decoded prediction messages (arrival order:
-    timestamp, partition, offset) in ``snapshot_path/batch=<id>``.
+def start_last_n(predictions: DataFrame, path: str, checkpoint: str, n: int = 50, trigger: dict | None = None,
+                 received: str | None = None) -> StreamingQuery:
+    """Keep the latest ``n`` decoded prediction messages (arrival order: timestamp, partition, offset).
 
-    Malformed messages are skipped.  Snapshots written earlier by this run are
-    pruned once a newer one exists.  With ``totals_path`` a running total of
-    messages received (malformed included) is kept beside the snapshot.
+    Malformed messages are skipped.  A copy of a message is either among the
+    latest, where equal rows count once, or too old to matter.  With
+    ``received``, all messages are counted there, malformed ones included.
     """
-    written: dict[str, list[str]] = {snapshot_path: [], totals_path or "": []}
-
-    def keep_two(path: str, target: str) -> None:
-        # The previous snapshot stays until a newer one exists, so a replayed
-        # batch still finds its predecessor.
-        mine = written[path]
-        if target not in mine:
-            mine.append(target)
-        for old in mine[:-2]:
-            fs.delete_made(spark, old)
-        del mine[:-2]
+    columns = [c.split()[0] for c in LAST_N.split(", ")]
 
     def process(batch: DataFrame, batch_id: int) -> None:
-        batch = batch.persist()
-        try:
-            # Counting reads every partition; with no rows the last snapshot stands.
-            got = batch.count()
-            if got == 0:
-                return
-            prev = _previous(spark, snapshot_path, batch_id)
-            fresh = last_n(decode_predictions(batch, dedupe=dedupe_delay is None), n).select(*LAST_N_COLUMNS)
-            merged = fresh if prev is None else fresh.unionByName(spark.read.parquet(prev).select(*LAST_N_COLUMNS))
-            target = f"{snapshot_path}/{_label(batch_id)}"
-            last_n(merged, n).select(*LAST_N_COLUMNS).write.mode("overwrite").parquet(target)
-            keep_two(snapshot_path, target)
-            if totals_path:
-                prev_t = _previous(spark, totals_path, batch_id)
-                before = 0 if prev_t is None else spark.read.parquet(prev_t).first()["messages"]
-                if dedupe_delay is None:
-                    got = batch.select("topic", "partition", "offset").distinct().count()
-                t_target = f"{totals_path}/{_label(batch_id)}"
-                spark.createDataFrame([(int(before) + got,)], "messages long").write.mode("overwrite").parquet(t_target)
-                keep_two(totals_path, t_target)
-        finally:
-            batch.unpersist()
-
-    stream = deduplicated(predictions, dedupe_delay)
-    return _writer(stream, checkpoint, trigger).foreachBatch(process).start()
+        tables = Tables(batch.sparkSession, path)
+        fresh, before = last_n(decode_predictions(batch), n).select(*columns), tables.newest(before=batch_id)
+        if before is not None:
+            fresh = last_n(fresh.unionByName(before).distinct(), n).select(*columns)
+        tables.write(fresh, batch_id)
+        if received:
+            new_records(batch, batch_id, received)
 
+    return each_batch(predictions, process, checkpoint, trigger)
 
-def read_latest_snapshot(spark: SparkSession, path: str) -> DataFrame:
-    names = [d for d in fs.list_dirs(spark, path) if d.startswith("batch=")]
-    if not names:
-        raise FileNotFoundError(f"no snapshot under {path}")
-    return spark.read.parquet(f"{path}/{names[-1]}")
 
+def start_latest_per_key(predictions: DataFrame, path: str, checkpoint: str, trigger: dict | None = None) -> StreamingQuery:
+    """Per non-null message key: messages so far and the fields of its latest message."""
+    def process(batch: DataFrame, batch_id: int) -> None:
+        new = new_records(batch, batch_id, f"{path}/received")
+        KeyedRows(batch.sparkSession, path, merge_latest).write(latest_per_key(decode_predictions(new)), batch_id)
 
-def start_latest_per_key(spark: SparkSession, predictions: DataFrame, changes_path: str, checkpoint: str,
-                         trigger: dict | None = None,
-                         dedupe_delay: str | None = DEFAULT_DEDUPE_DELAY) -> StreamingQuery:
-    """Per non-null message key: messages so far and the fields of its latest
-    message.  Update mode: each batch writes the keys it changed to
-    ``changes_path/batch=<id>``; ``read_latest_per_key`` resolves them."""
-    decoded = decode_predictions(deduplicated(predictions, dedupe_delay), dedupe=False)
-    last = F.max(F.struct(*[F.col(c) for c in ARRIVAL], "predicted_death_event", "death_probability",
-                          "actual_death_event"))
-    agg = decoded.where(F.col("key").isNotNull()).groupBy("key") \
-        .agg(F.count(F.lit(1)).alias("messages"), last.alias("last"))
+    return each_batch(predictions, process, checkpoint, trigger)
 
-    def process(batch: DataFrame, batch_id: int) -> None:
-        batch.select("key", "messages", "last", F.lit(batch_id).cast("long").alias("batch_id")) \
-            .write.mode("overwrite").parquet(f"{changes_path}/{_label(batch_id)}")
 
-    return _writer(agg, checkpoint, trigger, "update").foreachBatch(process).start()
+def read_latest_per_key(spark: SparkSession, path: str) -> DataFrame:
+    rows = KeyedRows(spark, path, merge_latest).read()
+    return spark.createDataFrame([], LATEST) if rows is None else rows.select(*[c.split()[0] for c in LATEST.split(", ")])
 
 
-def read_latest_per_key(spark: SparkSession, changes_path: str) -> DataFrame:
-    """The current keyed table: each key's row from the newest batch that changed it."""
-    ch = spark.read.parquet(changes_path).drop("batch")
-    newest = ch.groupBy("key").agg(F.max(F.struct("batch_id", "messages", "last")).alias("r"))
-    return newest.select(
-        "key", F.col("r.messages").alias("messages"), F.col("r.last.partition").alias("partition"),
-        F.col("r.last.offset").alias("offset"),
-        F.col("r.last.predicted_death_event").alias("predicted_death_event"),
-        F.col("r.last.death_probability").alias("death_probability"),
-        F.col("r.last.actual_death_event").alias("actual_death_event"))
+def start_confusion_counts(predictions: DataFrame, path: str, checkpoint: str, trigger: dict | None = None) -> StreamingQuery:
+    """Running (predicted, actual) counts over labelled decoded messages."""
+    def process(batch: DataFrame, batch_id: int) -> None:
+        tables = Tables(batch.sparkSession, f"{path}/counts")
+        counts = confusion(decode_predictions(new_records(batch, batch_id, f"{path}/received")), "predicted_death_event", "actual_death_event")
+        before = tables.newest(before=batch_id)
+        if before is not None:
+            counts = counts.unionByName(before).groupBy("predicted_death_event", "actual_death_event").agg(F.sum("messages").alias("messages"))
+        tables.write(counts, batch_id)
 
+    return each_batch(predictions, process, checkpoint, trigger)
 
-def start_confusion_counts(spark: SparkSession, predictions: DataFrame, snapshot_path: str, checkpoint: str,
-                           trigger: dict | None = None,
-                           dedupe_delay: str | None = DEFAULT_DEDUPE_DELAY) -> StreamingQuery:
-    """Running (predicted, actual) counts over labelled decoded messages; the
-    full table is written after each micro-batch."""
-    decoded = decode_predictions(deduplicated(predictions, dedupe_delay), dedupe=False)
-    counts = decoded.where(F.col("actual_death_event").isNotNull()) \
-        .groupBy("predicted_death_event", "actual_death_event").agg(F.count(F.lit(1)).alias("messages"))
 
+def start_message_counts(records: DataFrame, path: str, checkpoint: str, trigger: dict | None = None) -> StreamingQuery:
+    """Count the broker records of each topic, whatever their value; ``state.remembered`` reads the counts."""
     def process(batch: DataFrame, batch_id: int) -> None:
-        batch.write.mode("overwrite").parquet(f"{snapshot_path}/{_label(batch_id)}")
+        new_records(batch, batch_id, path)
 
-    return _writer(counts, checkpoint, trigger, "complete").foreachBatch(process).start()
+    return each_batch(records, process, checkpoint, trigger)
 
 
-def start_message_counts(spark: SparkSession, records: DataFrame, snapshot_path: str, checkpoint: str,
-                         trigger: dict | None = None,
-                         dedupe_delay: str | None = DEFAULT_DEDUPE_DELAY) -> StreamingQuery:
-    """Running count of broker records per topic, whatever their value."""
-    counts = deduplicated(records, dedupe_delay).groupBy("topic").agg(F.count(F.lit(1)).alias("messages"))
+def start_alerts(predictions: DataFrame, path: str, checkpoint: str, trigger: dict | None = None) -> StreamingQuery:
+    """Append an alert to ``path/alerts`` whenever the predicted outcome of a key turns to death.
 
+    Each key's last prediction is kept, so neither the cut between
+    micro-batches nor a restart adds or loses an alert.
+    """
     def process(batch: DataFrame, batch_id: int) -> None:
-        batch.write.mode("overwrite").parquet(f"{snapshot_path}/{_label(batch_id)}")
+        known = KeyedRows(batch.sparkSession, f"{path}/last", last_predictions)
+        new = decode_predictions(new_records(batch, batch_id, f"{path}/received")).where("key is not null").persist()
+        alerts(new, known.read(before=batch_id)).write.mode("overwrite").parquet(f"{path}/alerts/batch={batch_id:012d}")
+        known.write(last_predictions(new), batch_id)
+        new.unpersist()
+
+    return each_batch(predictions, process, checkpoint, trigger)
+
 
-    return _writer(counts, checkpoint, trigger, "complete").foreachBatch(process).start()
+def read_state(spark: SparkSession, path: str, schema: str) -> DataFrame:
+    """The newest table under ``path``; empty if no micro-batch had rows for it."""
+    table = Tables(spark, path).newest()
+    return spark.createDataFrame([], schema) if table is None else table.select(*[c.split()[0] for c in schema.split(", ")])
 
 
 def numbered(snapshot: DataFrame) -> DataFrame:

@@ -9,12 +9,10 @@ its own ``batch=<n>`` sub-folder and is overwritten when the batch is replayed
 after a failure, so folder outputs are exactly-once; Kafka output is
 at-least-once.
 
-Scoring keeps no streaming state.  A Kafka topic holds each broker record
-once.  A folder topic can hold copies, landed at any time: each micro-batch
-writes the ids (topic, partition, offset) that it handled beside the
-checkpoint's own files, and rows whose id an earlier micro-batch has are left
-out.  The monitoring streams drop copies by a watermark on ingest time instead
-(``deduplicated``), whose state holds the ids read within a chosen delay.
+A Kafka topic holds each broker record once, and scoring it keeps no state.  A
+folder topic can hold copies, landed at any time: records that an earlier
+micro-batch has are left out, by intervals of offsets kept beside the
+checkpoint's own files (``vitalstream.streaming.state``).
 """
 
 from __future__ import annotations
@@ -26,15 +24,15 @@ from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
 
 from vitalstream.operators.messages import (
-    RECORD_ID, decode_inputs, encode_prediction, once_per_record, rejected_rows, scorable_inputs, unusable_rows,
+    decode_inputs, encode_prediction, once_per_record, rejected_rows, scorable_inputs, unusable_rows,
     valid_rows,
 )
 from vitalstream.session import query_session, spread
 from vitalstream.sources import fs
 from vitalstream.sources.transport import Transport, land, read_stream
 from vitalstream.spec import RecordSpec
+from vitalstream.streaming.state import new_records
 
-DEFAULT_DEDUPE_DELAY = "24 hours"
 SCORED_COLUMNS = ["partition", "offset", "key"]
 
 
@@ -77,42 +75,34 @@ class ScoringOutputs:
     rejected_path: str | None = None
 
 
-def deduplicated(stream: DataFrame, delay: str | None = DEFAULT_DEDUPE_DELAY) -> DataFrame:
-    """Drop copies of a broker record read within ``delay`` of each other."""
-    if not delay:
-        return stream
-    return stream.withColumn("__ingested", F.current_timestamp()) \
-        .withWatermark("__ingested", delay).dropDuplicatesWithinWatermark(RECORD_ID).drop("__ingested")
+def skip_present(stream: DataFrame, checkpoint: str) -> None:
+    """Let a new checkpoint of a folder topic start after the files present now.
 
-
-def first_landed(records: DataFrame, batch_id: int, ids_path: str) -> DataFrame:
-    """Leave out records that an earlier micro-batch has, and write the ids of the others.
-
-    Ids of this micro-batch itself don't count, so a replay gives the same
-    rows.  Earlier ids are read only within this micro-batch's range of offsets.
+    They are listed into the checkpoint and never read.  A skip that was
+    stopped partway is done again.
     """
-    spark, name = records.sparkSession, f"batch={batch_id:012d}"
-    earlier = [f"{ids_path}/{d}" for d in fs.list_dirs(spark, ids_path) if d < name]
-    if earlier:
-        span = records.agg(F.min("offset"), F.max("offset")).first()
-        ids = spark.read.parquet(*earlier).where(F.col("offset").between(*span))
-        records = records.join(ids, RECORD_ID, "left_anti")
-    records.select(*RECORD_ID).distinct().write.mode("overwrite").parquet(f"{ids_path}/{name}")
-    return records
+    spark = stream.sparkSession
+    begun, done = f"{checkpoint}/skip-begun", f"{checkpoint}/skip-done"
+    if fs.exists(spark, done) or fs.exists(spark, f"{checkpoint}/commits") and not fs.exists(spark, begun):
+        return
+    fs.make_dir(spark, begun)
+    run_available(stream.writeStream.foreachBatch(lambda records, batch_id: None)
+                  .option("checkpointLocation", checkpoint).trigger(availableNow=True).start())
+    fs.make_dir(spark, done)
 
 
 def write_batch(records: DataFrame, batch_id: int, spec: RecordSpec, scorer, outputs: ScoringOutputs,
-                ids_path: str | None = None) -> None:
-    """Score one micro-batch and write every output.  With ``ids_path``, copies
-    of records are dropped, also those of earlier micro-batches."""
+                received: str | None = None) -> None:
+    """Score one micro-batch and write every output.  With ``received``, the folder of the
+    records scored so far, copies are dropped, also those of earlier micro-batches."""
     label = f"{batch_id:012d}"
     records = spread(records).persist()
     if records.isEmpty():  # nothing to write
         records.unpersist()
         return
     # One decode feeds the scored, rejected and quarantined rows.
-    if ids_path:
-        decoded = once_per_record(decode_inputs(first_landed(records, batch_id, ids_path), spec))
+    if received:
+        decoded = once_per_record(decode_inputs(new_records(records, batch_id, received), spec))
     else:
         decoded = decode_inputs(records, spec)
     decoded = decoded.persist()
@@ -129,7 +119,8 @@ def write_batch(records: DataFrame, batch_id: int, spec: RecordSpec, scorer, out
                 .write.format("kafka").options(**outputs.predictions.options) \
                 .option("topic", outputs.predictions.topic).save()
         if outputs.scored_path:
-            scored.select(*scored_columns(spec), F.col("timestamp").alias("input_timestamp"),
+            model = ["model"] if "model" in scored.columns else []
+            scored.select(*scored_columns(spec), *model, F.col("timestamp").alias("input_timestamp"),
                           F.current_timestamp().alias("scored_at")) \
                 .write.mode("overwrite").parquet(f"{outputs.scored_path}/batch={label}")
         if outputs.quarantine_path:
@@ -151,8 +142,7 @@ def start_scoring(spark: SparkSession, source: Transport, outputs: ScoringOutput
     """Start the scoring query; it resumes from ``checkpoint`` when one exists.
 
     ``starting='latest'`` skips what the topic holds when the checkpoint is
-    new (for a folder topic the checkpoint is first primed with the files
-    already present).  ``trigger`` takes ``DataStreamWriter.trigger`` keywords,
+    new (see ``skip_present`` for a folder topic).  ``trigger`` takes ``DataStreamWriter.trigger`` keywords,
     e.g. ``{"availableNow": True}`` or ``{"processingTime": "5 seconds"}``.
     ``state_partitions`` sets the number of shuffle partitions of the
     micro-batches (see ``query_session``).
@@ -163,22 +153,12 @@ def start_scoring(spark: SparkSession, source: Transport, outputs: ScoringOutput
         return read_stream(qs, source, starting=starting, max_per_trigger=max_per_trigger,
                            fail_on_data_loss=fail_on_data_loss)
 
-    ids_path = f"{checkpoint}/handled" if source.is_folder else None
-    begun, skipped = f"{checkpoint}/skip-begun", f"{checkpoint}/skip-done"
-    if starting == "latest" and source.is_folder and not fs.exists(qs, skipped) and (
-            fs.exists(qs, begun) or not fs.exists(qs, f"{checkpoint}/commits")):
-        # Taking the ids of what is present into the checkpoint, without output, makes
-        # a new start skip it; one that stopped partway goes on here.
-        def skip(records: DataFrame, batch_id: int) -> None:
-            first_landed(records, batch_id, ids_path)
-
-        fs.make_dir(qs, begun)
-        run_available(build().writeStream.foreachBatch(skip)
-                      .option("checkpointLocation", checkpoint).trigger(availableNow=True).start())
-        fs.make_dir(qs, skipped)
+    received = f"{checkpoint}/received" if source.is_folder else None
+    if starting == "latest" and source.is_folder:
+        skip_present(read_stream(qs, source), checkpoint)
 
     writer = build().writeStream.foreachBatch(
-        lambda df, batch_id: write_batch(df, batch_id, spec, scorer, outputs, ids_path)) \
+        lambda df, batch_id: write_batch(df, batch_id, spec, scorer, outputs, received)) \
         .option("checkpointLocation", checkpoint)
     if trigger:
         writer = writer.trigger(**trigger)
