@@ -22,9 +22,6 @@ from pyspark.sql import functions as F
 
 from vitalstream.session import ship_package
 
-# Largest node table accepted (e.g. 1000 trees of depth 10 fit well within it).
-MAX_FOREST_NODES = 4_000_000
-
 NODE_COLUMNS = ["tree_id", "node_id", "prediction", "impurity", "impurity_stats", "raw_count",
                 "gain", "left_child", "right_child", "split"]
 
@@ -116,12 +113,16 @@ def _matrix(batch) -> np.ndarray:
 
 
 class NodeForest:
-    """A forest read from node rows, ready to score DataFrames."""
+    """A forest read from node rows, ready to score DataFrames.
+
+    Every executor holds the whole forest, so one of more than ``most_nodes``
+    nodes is refused; 1,000 trees of depth 10 fit well within the default.
+    """
 
-    def __init__(self, spark: SparkSession, nodes: DataFrame):
+    def __init__(self, spark: SparkSession, nodes: DataFrame, most_nodes: int = 4_000_000):
         n = nodes.count()
-        if n > MAX_FOREST_NODES:
-            raise ValueError(f"forest has {n} nodes, more than the {MAX_FOREST_NODES} allowed")
+        if n > most_nodes:
+            raise ValueError(f"forest has {n} nodes, more than the {most_nodes} allowed")
         if n == 0:
             raise ValueError("forest has no nodes")
         pdf = nodes.select(

@@ -227,6 +227,8 @@ def upsert_days(spark: SparkSession, table_path: str, decoded: DataFrame) -> str
     """
     versions = [d for d in fs.list_dirs(spark, table_path) if d.startswith("v=") and fs.exists(spark, f"{table_path}/{d}/done")]
     target = f"{table_path}/v={int(versions[-1].removeprefix('v=')) + 1 if versions else 0:06d}"
+    if "topic" not in decoded.columns:  # all of one topic
+        decoded = decoded.withColumn("topic", F.lit(""))
     positions = intervals_of(decoded)
     if versions:
         last = f"{table_path}/{versions[-1]}"

@@ -66,6 +66,13 @@ def work_dir(spark: SparkSession, name: str) -> str:
     return path
 
 
+def written(df, name: str):
+    """Write ``df`` as a table under the checkpoint root and read it back, so that it is computed once."""
+    path = f"{work_dir(df.sparkSession, name)}/table"
+    df.write.parquet(path)
+    return df.sparkSession.read.schema(df.schema).parquet(path)
+
+
 def shuffle_partitions(spark: SparkSession) -> int:
     return int(spark.conf.get("spark.sql.shuffle.partitions", "200"))
 
