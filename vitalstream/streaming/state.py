@@ -71,10 +71,9 @@ def new_records(records: DataFrame, batch: int, path: str) -> DataFrame:
             return records
         tables.write(merged(earlier.unionByName(own)), batch)
         # without copies the sizes add up, and the messages themselves need no join
-        sizes = [size(part).agg(F.coalesce(F.sum("messages"), F.lit(0)).alias("n")) for part in (earlier, own, tables.read(batch))]
-        before, now, together = (r.n for r in sizes[0].withColumn("i", F.lit(0)).unionByName(sizes[1].withColumn("i", F.lit(1)))
-                                 .unionByName(sizes[2].withColumn("i", F.lit(2))).orderBy("i").collect())
-        return records if before + now == together else records.join(inside(records, earlier), RECORD_ID, "left_anti")
+        length = F.col("last") - F.col("first") + 1
+        parts = earlier.select(length.alias("n")).unionByName(own.select(length.alias("n"))).unionByName(tables.read(batch).select((-length).alias("n")))
+        return records if parts.agg(F.sum("n")).first()[0] == 0 else records.join(inside(records, earlier), RECORD_ID, "left_anti")
     finally:
         own.unpersist()
 
