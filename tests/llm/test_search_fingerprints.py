@@ -55,3 +55,20 @@ def test_neighbours_in_falling_order_of_id(spark):
     assert edit_sensitivity(docs.limit(0)).count() == 0
     only = edit_sensitivity(docs.where("doc_id = 5")).collect()
     assert len(only) == 1 and only[0].near_next == 1
+
+
+@pytest.mark.parametrize("scale", [1, 2**24])  # the larger scores pass 2^53, and none passes 2^63
+def test_early_and_late_searches_give_the_same_rows(scale):
+    from vitalstream.llm.topk import SortedLists
+    draw = np.random.default_rng(3)
+    vectors = draw.integers(-5, 6, (3000, 6)) * scale
+    vectors[:40] *= 50  # a few long vectors answer most queries early
+    queries, ids, own = draw.integers(-9, 10, (40, 6)) * scale, draw.permutation(3000), np.arange(40)
+    lists = SortedLists(vectors)
+    depths = lists.depths(queries, 5, ids, own)
+    assert depths.min() < 300
+    for query, mine, (rows, scores) in zip(queries, own, lists.top_of_all(queries, 5, ids, own), strict=True):
+        best = sorted((-int(v.astype(object) @ query.astype(object)), int(i)) for v, i in zip(vectors, ids, strict=True) if i != mine)[:5]
+        assert [(-int(s), int(ids[r])) for r, s in zip(rows, scores, strict=True)] == best
+        again, same = lists.top(query, 5, ids, mine)
+        assert again.tolist() == rows.tolist() and same.tolist() == scores.tolist()

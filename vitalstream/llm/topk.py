@@ -4,6 +4,11 @@ Every block of vectors keeps one list per dimension, sorted by value.  A query
 reads all lists from its favourable end in step and scores the vectors it
 meets; the values reached so far bound the score of every vector not yet met,
 and the search stops once that bound is below the k-th best score.
+
+How deep a query would have to read shows before it does: the first few
+vectors it meets give a k-th best score, and the bounds at a few depths tell
+where they fall below it.  Queries that would meet most of the block anyway
+are scored against all of it in one matrix product.
 """
 
 from __future__ import annotations
@@ -18,6 +23,14 @@ from pyspark.sql import functions as F
 from vitalstream.llm.common import read_table, ship_package, stored
 
 
+def product(left: np.ndarray, right: np.ndarray) -> np.ndarray:
+    """Inner products of all rows, exact: floating point serves as long as no sum can pass 2^53."""
+    largest = float(np.abs(left).max(initial=0)) * float(np.abs(right).max(initial=0)) * left.shape[1]
+    if largest < 2**53:
+        return (left.astype(np.float64) @ right.T.astype(np.float64)).astype(np.int64)
+    return left @ right.T
+
+
 class SortedLists:
     """Per-dimension sorted lists over the rows of an integer matrix."""
 
@@ -26,6 +39,33 @@ class SortedLists:
         self.rising = np.argsort(vectors, axis=0, kind="stable")  # column j: rows by rising value of dimension j
         self.values = np.take_along_axis(vectors, self.rising, axis=0)
 
+    def depths(self, queries: np.ndarray, k: int, ids: np.ndarray, own: np.ndarray) -> np.ndarray:
+        """For each query a depth at which its search has surely stopped (the number of rows if none is known)."""
+        n, ends = len(self.vectors), np.full(len(queries), len(self.vectors))
+        if n <= 4 * k:
+            return ends
+        first = np.unique(np.concatenate([self.rising[:k + 1], self.rising[-k - 1:]]))[:4096]
+        scores = product(queries, self.vectors[first])
+        scores[ids[first] == own[:, None]] = np.iinfo(np.int64).min
+        least = np.partition(scores, -k, axis=1)[:, -k]
+        for depth in (4 ** i for i in range(10, 0, -1) if 4 ** i < n):
+            bound = product(np.maximum(queries, 0), self.values[n - depth][None])[:, 0] + product(np.minimum(queries, 0), self.values[depth - 1][None])[:, 0]
+            ends[bound < least] = depth
+        return ends
+
+    def top_of_all(self, queries: np.ndarray, k: int, ids: np.ndarray, own: np.ndarray) -> list[tuple[np.ndarray, np.ndarray]]:
+        """Like ``top`` for several queries, by scoring every row."""
+        found = []
+        for scores, mine in zip(product(queries, self.vectors), own, strict=True):
+            allowed = ids != mine
+            best = np.flatnonzero(allowed)
+            if len(best) > k:
+                kth = np.partition(scores[allowed], -k)[-k]
+                best = np.flatnonzero(allowed & (scores >= kth))
+            best = best[np.lexsort((ids[best], -scores[best]))][:k]
+            found.append((best, scores[best]))
+        return found
+
     def top(self, query: np.ndarray, k: int, ids: np.ndarray, own: int) -> tuple[np.ndarray, np.ndarray]:
         """Rows and scores of the ``k`` best, ties to smaller ids; rows with the id ``own`` don't count."""
         n = len(self.vectors)
@@ -85,9 +125,14 @@ def nearest(vectors: DataFrame, queries: DataFrame, k: int = 5, block: int = 16_
         out: list[tuple[int, int, int, int]] = []
         if candidates.num_rows and asked.num_rows:
             lists, ids = SortedLists(matrix(candidates)), candidates["vec_id"].to_numpy()
-            for own, query, key in zip(asked["vec_id"].to_pylist(), matrix(asked), asked["hash"].to_pylist(), strict=True):
-                rows, scores = lists.top(query, k, ids, own)
-                out += [(own, key, int(i), int(s)) for i, s in zip(ids[rows], scores, strict=True)]
+            every, own, keys_of = matrix(asked), asked["vec_id"].to_numpy(), asked["hash"].to_pylist()
+            for at in range(0, len(every), 64):
+                some, mine = every[at:at + 64], own[at:at + 64]
+                # reading all lists that deep meets up to depth times dimensions rows
+                late = lists.depths(some, k, ids, mine) * some.shape[1] > len(ids)
+                found = dict(zip(np.flatnonzero(late), lists.top_of_all(some[late], k, ids, mine[late]), strict=True))
+                found |= {i: lists.top(some[i], k, ids, mine[i]) for i in np.flatnonzero(~late)}
+                out += [(int(mine[i]), keys_of[at + i], int(v), int(s)) for i, (rows, scores) in found.items() for v, s in zip(ids[rows], scores, strict=True)]
         columns = list(zip(*out)) or [[]] * 4
         return pa.table([pa.array(c, pa.int64()) for c in columns], ["query_id", "hash", "vec_id", "score"])
 
