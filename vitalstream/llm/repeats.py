@@ -73,7 +73,7 @@ def anchored_runs(data: np.ndarray, ends: np.ndarray) -> tuple[np.ndarray, ...]:
     return first, count, at, mix(around + (at - first).astype(np.uint64) * np.uint64(256))
 
 
-def _batches(batch: pa.RecordBatch, most: int = 4_000_000) -> Iterator[tuple[int, list[bytes]]]:
+def _batches(batch: pa.RecordBatch, most: int = 1_000_000) -> Iterator[tuple[int, list[bytes]]]:
     """Slices of the texts (second column) with about ``most`` bytes."""
     texts, start, size = [], 0, 0
     for i, text in enumerate(batch.column(1).to_pylist()):
