@@ -105,3 +105,20 @@ def test_canonical_urls(spark):
     urls = {"HTTP://Ex.org": "ex.org/", "https://ex.org:443/A?b=1#c": "ex.org/A?b=1", "http://ex.org:8080/": "ex.org:8080/", "": "/"}
     table = spark.createDataFrame([(u,) for u in urls], "url string")
     assert {r.url: r.c for r in table.select("url", canonical_url(F.col("url")).alias("c")).collect()} == urls
+
+
+def test_of_header_names_in_several_cases_the_last_counts(spark):
+    # maps built in SQL keep the order of their entries
+    captures = spark.sql("""SELECT 1L AS record_id, 'http://a/' AS url, timestamp '2026-01-01' AS time, 200 AS status,
+                                   map('Set-Cookie', 'x', 'set-cookie', 'y', 'ETag', '1') AS headers
+                            UNION ALL SELECT 2, 'http://a/', timestamp '2026-01-02', 304, map('etag', '0', 'ETAG', '1')""")
+    found = resolve_revisits(captures).first()
+    assert (found.outcome, found.headers) == ("resolved", {"set-cookie": "y", "etag": "1"})
+
+
+def test_tiny_shares_of_very_many_rows_are_not_empty(spark):
+    from vitalstream.llm.common import sampled
+    assert spark.range(1000).where(sampled("id", 1.0)).count() == 1000
+    assert 400 < spark.range(1000).where(sampled("id", 0.5)).count() < 600
+    bound = spark.range(1).select(sampled("id", 1e-9))._jdf.queryExecution().analyzed().toString()
+    assert str(round(1e-9 * 2**64) - 1 - 2**63) in bound

@@ -11,7 +11,7 @@ from vitalstream.sources.tables import read_table
 #: A word: a run of characters other than the ASCII white space characters.
 WORD = r"[^\x20\x09-\x0D]+"
 
-__all__ = ["WORD", "digest", "read_table", "ship_package", "stored"]
+__all__ = ["WORD", "digest", "read_table", "sampled", "ship_package", "stored"]
 
 
 def stored(df: DataFrame, name: str) -> DataFrame:
@@ -25,6 +25,11 @@ def stored(df: DataFrame, name: str) -> DataFrame:
     return df.sparkSession.read.schema(df.schema).parquet(path)
 
 
+def sampled(key: Column | str, share: float) -> Column:
+    """Whether a row falls into a share of all rows, by a hash of its key; exact to the last of 64 bits."""
+    return F.xxhash64(key) <= F.lit(max(round(share * 2**64) - 1, 0) - 2**63)
+
+
 def digest(text: Column) -> Column:
     """A 128-bit hash that stands for a whole text in joins and groupings."""
     return F.struct(F.xxhash64(text).alias("a"), F.xxhash64(F.lit("second"), text).alias("b"))

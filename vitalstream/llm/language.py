@@ -15,7 +15,7 @@ import pyarrow as pa
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from vitalstream.llm.common import read_table, ship_package, stored
+from vitalstream.llm.common import read_table, sampled, ship_package, stored
 
 _BUCKETS = 1 << 14
 _HIDDEN = re.compile(r"(?is)<(script|style|nav|footer)\b.*?</\1\s*>|<!--.*?-->|<[^>]*>|&\w+;")
@@ -37,7 +37,7 @@ def fit_text_model(texts: DataFrame, most_rows: int = 50_000) -> tuple[list[str]
     """
     ship_package(texts.sparkSession)
     known = texts.where("lang is not null and text is not null")
-    share = int(1_000_000 * min(1.0, most_rows / max(1, known.count())))
+    share = min(1.0, most_rows / max(1, known.count()))
 
     def count(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         sums: dict[str, np.ndarray] = {}
@@ -48,7 +48,7 @@ def fit_text_model(texts: DataFrame, most_rows: int = 50_000) -> tuple[list[str]
             used = np.flatnonzero(counts)
             yield pa.RecordBatch.from_arrays([pa.array([lang] * len(used)), pa.array(used), pa.array(counts[used])], ["lang", "bucket", "n"])
 
-    sample = known.where(F.pmod(F.xxhash64("doc_id"), F.lit(1_000_000)) < share).select("lang", "text")
+    sample = known.where(sampled("doc_id", share)).select("lang", "text")
     rows = sample.mapInArrow(count, "lang string, bucket long, n long").groupBy("lang", "bucket").agg(F.sum("n")).collect()
     languages = sorted({r[0] for r in rows})
     counts = np.full((len(languages), _BUCKETS), 0.5)

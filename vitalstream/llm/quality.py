@@ -20,7 +20,7 @@ from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.functions import pandas_udf
 
-from vitalstream.llm.common import read_table, ship_package, stored
+from vitalstream.llm.common import read_table, sampled, ship_package, stored
 
 #: Documents that score at least this are kept.
 KEEP_FROM = 0.3
@@ -111,11 +111,11 @@ def fit_quality(docs: DataFrame, labels: DataFrame, most_rows: int = 100_000, n_
     marked = labels.where("quality is not null and doc_id is not null").groupBy("doc_id").agg(
         F.avg("quality").cast("double").alias("good"))
     share = min(1.0, most_rows / max(1, marked.count()))
-    chosen = marked.where(F.pmod(F.xxhash64("doc_id"), F.lit(1_000_000)) < int(share * 1_000_000))
+    chosen = marked.where(sampled("doc_id", share))
     statistics = pandas_udf(lambda texts: pd.Series([text_statistics(t) for t in texts]), "array<double>")
-    wanted = F.pmod(F.xxhash64("doc_id"), F.lit(1_000_000)) < int(share * 1_000_000)
-    rows = stored(docs.where(wanted).select("doc_id", statistics("text").alias("x")).join(chosen, "doc_id")
-                  .select("x", "good").repartition(parts), "quality-rows")
+    # about most_rows labels at most, so only their documents are looked at
+    rows = stored(docs.select("doc_id", "text").join(F.broadcast(chosen), "doc_id")
+                  .select(statistics("text").alias("x"), "good").repartition(parts), "quality-rows")
 
     size = len(text_statistics(None))
     draw = np.random.default_rng(seed)

@@ -25,13 +25,15 @@ def resolve_revisits(captures: DataFrame, slice_seconds: int = 86_400) -> DataFr
     (the ETag, or without one the Last-Modified date, of the 304 is not that of
     the response) or ``missing`` (no earlier response).  ``headers`` are those of the response with the
     permitted ones of the 304, for resolved captures only.  Of captures at one time the
-    smaller id is earlier.  Captures without url or time are missing theirs;
+    smaller id is earlier.  Of header names that differ in case only, the last one counts.  Captures without url or time are missing theirs;
     rows that repeat a record are all answered.
 
     An address with very many captures is split by time: each slice is searched by
     itself, and the last response of every slice is carried to the next ones.
     """
-    lower = F.map_from_entries(F.array_distinct(F.transform(F.map_entries("headers"), lambda e: F.struct(F.lower(e["key"]), e["value"]))))
+    names = F.array_distinct(F.transform(F.map_keys("headers"), F.lower))
+    lower = F.map_from_arrays(names, F.transform(names, lambda name: F.element_at(
+        F.filter(F.map_entries("headers"), lambda e: F.lower(e["key"]) == name), -1)["value"]))
     rows = captures.select("record_id", "url", "time", "status", canonical_url(F.col("url")).alias("page"),
                            F.coalesce(lower, F.create_map().cast("map<string,string>")).alias("own"),
                            # captures without url have nothing in common: each stands in a slice of its own
