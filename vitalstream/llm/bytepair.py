@@ -102,7 +102,7 @@ class Merger:
 class Words(dict):
     """Ids (32-bit integers, as bytes) by word; keeps about ``most`` words at a time."""
 
-    def __init__(self, ranks: dict[bytes, int], most: int = 500_000):
+    def __init__(self, ranks: dict[bytes, int], most: int = 200_000):
         super().__init__()
         self.ranks, self.most, self._merge = ranks, most, Merger(ranks)
 
@@ -125,7 +125,7 @@ class Words(dict):
             self.update(zip(part, self._merge(pieces), strict=True))
 
 
-def _parts(texts: pa.Array, most: int = 2_000_000) -> Iterator[tuple[int, list[str]]]:
+def _parts(texts: pa.Array, most: int = 400_000) -> Iterator[tuple[int, list[str]]]:
     """Slices of some texts with about ``most`` characters, and where each starts."""
     part, start, size = [], 0, 0
     for i, text in enumerate(texts):
