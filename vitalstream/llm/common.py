@@ -11,7 +11,10 @@ from vitalstream.sources.tables import read_table
 #: A word: a run of characters other than the ASCII white space characters.
 WORD = r"[^\x20\x09-\x0D]+"
 
-__all__ = ["WORD", "digest", "read_table", "sampled", "ship_package", "stored"]
+#: Rows, of 64 bits each, in the filter of :func:`perhaps_in`.
+FILTER_ROWS = 2**20
+
+__all__ = ["WORD", "digest", "perhaps_in", "read_table", "sampled", "ship_package", "stored"]
 
 
 def stored(df: DataFrame, name: str) -> DataFrame:
@@ -33,3 +36,18 @@ def sampled(key: Column | str, share: float) -> Column:
 def digest(text: Column) -> Column:
     """A 128-bit hash that stands for a whole text in joins and groupings."""
     return F.struct(F.xxhash64(text).alias("a"), F.xxhash64(F.lit("second"), text).alias("b"))
+
+
+def perhaps_in(rows: DataFrame, key: Column, wanted: DataFrame, wanted_key: Column, found: bool = True) -> DataFrame:
+    """The ``rows`` whose key may be one of the wanted keys, or, if not ``found``, those whose key is surely none.
+
+    Looks keys up in a bitmap of fixed size (a Bloom filter with one hash,
+    ``FILTER_ROWS`` rows at most), so nothing is shuffled but the bitmap.  Use
+    it before an exact join: rows let through by chance cost only traffic.
+    """
+    place = lambda k: F.shiftrightunsigned(F.xxhash64(k), 44)
+    bit = lambda k: F.call_function("shiftleft", F.lit(1).cast("long"), F.xxhash64(k).bitwiseAND(F.lit(63)).cast("int"))
+    marks = wanted.select(place(wanted_key).alias("_place"), bit(wanted_key).alias("_bit")).groupBy("_place").agg(
+        F.bit_or("_bit").alias("_bits"))
+    return rows.join(F.broadcast(marks), (place(key) == marks["_place"]) & (marks["_bits"].bitwiseAND(bit(key)) != 0),
+                     "left_semi" if found else "left_anti")

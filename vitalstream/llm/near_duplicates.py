@@ -17,7 +17,7 @@ import pyarrow as pa
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from vitalstream.llm.common import read_table, ship_package, stored
+from vitalstream.llm.common import perhaps_in, read_table, ship_package, stored
 from vitalstream.llm.components import connected_components
 from vitalstream.llm.shingles import mix, shingle_sets
 
@@ -42,11 +42,11 @@ def signature_keys(flat: np.ndarray, starts: np.ndarray) -> np.ndarray:
 
 
 def _signed(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-    """``doc_id, n_shingles, set_id, keys`` from ``doc_id, text``; equal sets have equal ids."""
+    """``doc_id, row_id, n_shingles, set_id, keys`` from ``doc_id, row_id, text``; equal sets have equal ids."""
     for batch in batches:
         for at in range(0, batch.num_rows, 1000):
             part = batch.slice(at, 1000)
-            flat, bounds = shingle_sets(part.column(1))
+            flat, bounds = shingle_sets(part.column(2))
             sizes = np.diff(bounds)
             full = np.flatnonzero(sizes)
             set_id, keys = np.zeros(len(sizes), np.uint64), [None] * len(sizes)
@@ -55,8 +55,8 @@ def _signed(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
                 for i, own in zip(full, signature_keys(flat, bounds[full]).view(np.int64), strict=True):
                     keys[i] = own
             yield pa.RecordBatch.from_arrays(
-                [part.column(0), pa.array(sizes), pa.array(set_id.view(np.int64)), pa.array(keys, pa.list_(pa.int64()))],
-                ["doc_id", "n_shingles", "set_id", "keys"])
+                [part.column(0), part.column(1), pa.array(sizes), pa.array(set_id.view(np.int64)), pa.array(keys, pa.list_(pa.int64()))],
+                ["doc_id", "row_id", "n_shingles", "set_id", "keys"])
 
 
 def similar_sets(sets: list[np.ndarray]) -> np.ndarray:
@@ -83,25 +83,25 @@ def similar_sets(sets: list[np.ndarray]) -> np.ndarray:
 
 
 def _compare(group: pa.Table) -> pa.Table:
+    """``a, b``: every set that is linked to an earlier one of this group, and the first that it leads to."""
     ids = group["set_id"].to_numpy()
-    label = similar_sets([np.frombuffer(s, np.uint32) for s in group["members"].to_pylist()])
+    flat, bounds = shingle_sets(group["text"].combine_chunks())
+    label = similar_sets([flat[a:b] for a, b in zip(bounds, bounds[1:], strict=False)])
     return pa.table({"a": ids, "b": ids[label]}).filter(pa.array(label != np.arange(len(label))))
 
 
-def _families(signed: DataFrame) -> DataFrame:
-    """``set_id, family, n_shingles, doc_id`` (one of its documents) for every set that shares a key with another."""
-    sets = stored(signed.where("n_shingles > 0").groupBy("set_id").agg(
-        F.min("doc_id").alias("doc_id"), F.first("n_shingles").alias("n_shingles"), F.first("keys").alias("keys")), "sets")
-    keyed = sets.select("set_id", F.explode("keys").alias("key"))
-    shared = keyed.groupBy("key").agg(F.min("set_id").alias("a"), F.count("*").alias("n")).where("n > 1")
-    links = keyed.join(shared, "key").select("a", F.col("set_id").alias("b"))
-    return sets.drop("keys").join(connected_components(links), F.col("set_id") == F.col("node")).select(
-        "set_id", F.col("component").alias("family"), "n_shingles", "doc_id")
+def _families(signed: DataFrame, sets: DataFrame) -> DataFrame:
+    """``set_id, family, n_shingles, row_id`` for every set that shares a key with another."""
+    keyed = signed.where("n_shingles > 0").select("set_id", F.explode("keys").alias("key"))
+    shared = stored(keyed.groupBy("key").agg(F.min("set_id").alias("a"), F.max("set_id").alias("b")).where("a <> b"), "keys")
+    links = perhaps_in(keyed, F.col("key"), shared, F.col("key")).join(shared.select("key", "a"), "key").select(
+        "a", F.col("set_id").alias("b"))
+    return sets.join(connected_components(links), F.col("set_id") == F.col("node")).select(
+        "set_id", F.col("component").alias("family"), "n_shingles", "row_id")
 
 
-def _linked_sets(docs: DataFrame, signed: DataFrame, block: int) -> DataFrame:
+def _linked_sets(rows: DataFrame, member: DataFrame, block: int) -> DataFrame:
     """``a, b``: links that join every group of similar sets."""
-    member = stored(_families(signed), "families")
     totals = member.groupBy("family").agg(F.sum("n_shingles").alias("total"))
     small = max(1, (totals.where(F.col("total") <= block).agg(F.sum("total")).first()[0] or 0) // block)
     # families that fit one block travel together; others are cut, and every block meets every other
@@ -111,21 +111,10 @@ def _linked_sets(docs: DataFrame, signed: DataFrame, block: int) -> DataFrame:
                                                            F.lit(-1).alias("i"), F.lit(-1).alias("j")))).otherwise(
         F.transform(F.sequence(F.lit(0), F.col("blocks") - 1), lambda other: F.struct(
             F.col("family").alias("group"), F.least(own, other).alias("i"), F.greatest(own, other).alias("j"))))
-    wanted = member.join(plan, "family").select(F.col("doc_id").alias("id"), "set_id", places.alias("places"))
-
-    def members(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        for batch in batches:
-            for at in range(0, batch.num_rows, 1000):
-                part = batch.slice(at, 1000)
-                flat, bounds = shingle_sets(part.column(2))
-                short = (flat >> np.uint64(32)).astype(np.uint32)  # enough to tell the members of a few sets apart
-                sets = [short[a:b].tobytes() for a, b in zip(bounds, bounds[1:], strict=False)]
-                yield pa.RecordBatch.from_arrays([part.column(0), part.column(1), pa.array(sets, pa.binary())],
-                                                 ["set_id", "places", "members"])
-
-    texts = docs.select("doc_id", "text").join(wanted, F.col("doc_id").eqNullSafe(F.col("id"))).select("set_id", "places", "text")
-    filled = texts.mapInArrow(members, f"set_id long, places {texts.schema['places'].dataType.simpleString()}, members binary")
-    return filled.select("set_id", "members", F.explode("places").alias("place")).groupBy(
+    wanted = member.join(plan, "family").select("row_id", "set_id", places.alias("places"))
+    # most texts belong to no family and stay where they are; of rows that are equal in id and text, one is enough
+    texts = perhaps_in(rows, F.col("row_id"), member, F.col("row_id")).join(wanted, "row_id").dropDuplicates(["row_id"])
+    return texts.select("set_id", "text", F.explode("places").alias("place")).groupBy(
         "place.group", "place.i", "place.j").applyInArrow(_compare, "a long, b long")
 
 
@@ -141,22 +130,31 @@ def near_duplicate_groups(docs: DataFrame, block: int = 400_000) -> DataFrame:
     go.
     """
     ship_package(docs.sparkSession)
-    rows = docs.select("doc_id", "text")
+    rows = docs.select("doc_id", F.xxhash64("doc_id", "text").alias("row_id"), "text")
     id_type = rows.schema["doc_id"].dataType.simpleString()
-    signed = stored(rows.mapInArrow(_signed, f"doc_id {id_type}, n_shingles long, set_id long, keys array<long>"), "signatures")
-    groups = stored(connected_components(_linked_sets(docs, signed, block)), "groups")
-    member = signed.join(groups, (F.col("set_id") == F.col("node")) & (F.col("n_shingles") > 0), "left").select(
-        "doc_id", "n_shingles", F.coalesce("component", "set_id").alias("group"))
-    least = member.where("n_shingles > 0").groupBy("group").agg(F.min("doc_id").alias("component_id"))
-    found = member.where("n_shingles > 0").join(least, "group").unionByName(
-        member.where("n_shingles = 0").withColumn("component_id", F.col("doc_id")))
-    return found.select("doc_id", "n_shingles", "component_id", F.col("doc_id").eqNullSafe(F.col("component_id")).alias("kept"))
+    signed = stored(rows.mapInArrow(_signed, f"doc_id {id_type}, row_id long, n_shingles long, set_id long, keys array<long>"), "signatures")
+    sets = stored(signed.where("n_shingles > 0").groupBy("set_id").agg(
+        F.min("doc_id").alias("least"), F.min("row_id").alias("row_id"), F.first("n_shingles").alias("n_shingles"),
+        F.count("*").alias("copies")), "sets")
+    member = stored(_families(signed, sets), "families")
+    groups = connected_components(_linked_sets(rows.select("row_id", "text"), member, block))
+    # only sets with a link or with several documents can lead to another id than a document's own
+    named = stored(sets.join(groups, F.col("set_id") == F.col("node"), "left").where("component is not null or copies > 1").select(
+        "set_id", "least", F.coalesce("component", "set_id").alias("group")), "groups")
+    answer = named.join(named.groupBy("group").agg(F.min("least").alias("component_id")), "group").select(
+        F.col("set_id").alias("named"), "component_id")
+    found = signed.join(answer, (F.col("set_id") == F.col("named")) & (F.col("n_shingles") > 0), "left").select(
+        "doc_id", "n_shingles", F.coalesce("component_id", "doc_id").alias("component_id"))
+    return found.withColumn("kept", F.col("doc_id").eqNullSafe(F.col("component_id")))
 
 
 def drop_near_duplicates(docs: DataFrame) -> DataFrame:
     """``docs`` with one document of every group of near-duplicates; columns stay as they are."""
-    kept = near_duplicate_groups(docs).where("kept").select(F.col("doc_id").alias("_kept_id")).distinct()
-    return docs.join(kept, docs["doc_id"].eqNullSafe(kept["_kept_id"]), "left_semi")
+    dropped = stored(near_duplicate_groups(docs).groupBy(F.col("doc_id").alias("_dropped")).agg(
+        F.bool_or("kept").alias("_kept")).where("not _kept").select("_dropped"), "dropped")
+    # only documents that may be among the dropped ones are sent anywhere
+    sure, unsure = (perhaps_in(docs, docs["doc_id"], dropped, F.col("_dropped"), found) for found in (False, True))
+    return sure.union(unsure.join(dropped, docs["doc_id"].eqNullSafe(dropped["_dropped"]), "left_anti"))
 
 
 def near_duplicates(spark: SparkSession, tables_dir: str) -> DataFrame:

@@ -10,7 +10,8 @@ _BYTE = _RANDOM.integers(1, 2**63, 256, dtype=np.uint64)
 _BYTE[65:91] = _BYTE[97:123]  # A-Z count as a-z
 _SPACE = np.zeros(256, dtype=bool)
 _SPACE[[9, 10, 11, 12, 13, 32]] = True
-_BASE, _NEXT = np.uint64(0x9E3779B97F4A7C15), np.uint64(0xD6E8FEB86659FD93)
+_BASE, _NEXT = 0x9E3779B97F4A7C15, np.uint64(0xD6E8FEB86659FD93)
+_BACK = pow(_BASE, -1, 2**64)
 
 
 def mix(x: np.ndarray) -> np.ndarray:
@@ -20,7 +21,18 @@ def mix(x: np.ndarray) -> np.ndarray:
     return x ^ (x >> np.uint64(31))
 
 
-def _word_hashes(data: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
+def _powers(base: int, count: int) -> np.ndarray:
+    """1, base, base squared and so on, modulo 2^64."""
+    power = np.full(count, base, dtype=np.uint64)
+    power[0] = 1
+    return np.multiply.accumulate(power, out=power)
+
+
+_PIECE = 2**18
+_POWER, _INVERSE = _powers(_BASE, _PIECE + 1), _powers(_BACK, _PIECE + 1)
+
+
+def _piece_hashes(data: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
     """Start and hash of every word in a run of bytes.
 
     Differences of a running polynomial sum give the sum over a word; dividing
@@ -31,17 +43,26 @@ def _word_hashes(data: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
     edge = np.flatnonzero(np.diff(np.concatenate([[True], space, [True]])))
     starts, ends = edge[::2], edge[1::2]
     n = len(data) + 1
-    power = np.full(n, _BASE, dtype=np.uint64)
-    power[0] = 1
-    np.multiply.accumulate(power, out=power)
-    total = np.concatenate([np.zeros(1, np.uint64), np.cumsum(_BYTE[data] * power[:-1], dtype=np.uint64)])
-    back = np.array([pow(int(_BASE), -1, 2**64)], dtype=np.uint64)
-    inverse = np.full(n, back[0], dtype=np.uint64)
-    inverse[0] = 1
-    np.multiply.accumulate(inverse, out=inverse)
+    power, inverse = (_POWER, _INVERSE) if n <= len(_POWER) else (_powers(_BASE, n), _powers(_BACK, n))
+    total = np.concatenate([np.zeros(1, np.uint64), np.cumsum(_BYTE[data] * power[:n - 1], dtype=np.uint64)])
     return starts, mix((total[ends] - total[starts]) * inverse[starts])
 
 
+def _word_hashes(data: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
+    """Start and hash of every word, taken in pieces that end at white space, so that memory stays small."""
+    at, starts, words = 0, [np.empty(0, np.int64)], [np.empty(0, np.uint64)]
+    while at < len(data):
+        size = _PIECE
+        while at + size < len(data) and not len(gaps := np.flatnonzero(_SPACE[data[at:at + size]])):
+            size *= 2  # a word longer than a piece
+        end = at + int(gaps[-1]) + 1 if at + size < len(data) else len(data)
+        own, hashes = _piece_hashes(data[at:end])
+        starts.append(own + at)
+        words.append(hashes)
+        at = end
+    return np.concatenate(starts), np.concatenate(words)
+
+
 def shingle_sets(texts: pa.Array, size: int = 5) -> tuple[np.ndarray, np.ndarray]:
     """The distinct shingles of every text, end to end and sorted within a text, and where each text's begin.
 
