@@ -1,11 +1,13 @@
 """Top-k search against scoring everything, and fingerprints against exact similarity."""
 
 import hashlib
+import math
+from collections import Counter
 
 import numpy as np
 import pytest
 
-from vitalstream.llm.fingerprints import Fingerprinter, edit_sensitivity, half_replaced, likeness, weighted_words
+from vitalstream.llm.fingerprints import Fingerprinter, counted_words, edit_sensitivity, half_replaced, likeness
 from vitalstream.llm.topk import nearest, whole_vectors
 
 
@@ -33,13 +35,21 @@ def test_search_over_nothing(spark):
 def test_samples_agree_as_often_as_the_weights_overlap():
     draw = np.random.default_rng(2)
     texts = [" ".join(draw.choice([f"w{i}" * (1 + i % 4) for i in range(60)], 80)) for _ in range(60)]
-    weights = [{word: w for (word, _), w in weighted_words(t).items()} for t in texts]
+    weights = [{word: len(word) * (1 + math.log(n)) for word, n in Counter(t.split()).items()} for t in texts]
     prints = Fingerprinter(1024)(texts)
     for i in range(0, 60, 2):
         a, b = weights[i], weights[i + 1]
         low, high = (sum(f(a.get(w, 0), b.get(w, 0)) for w in a | b) for f in (min, max))
         assert likeness(prints[i], prints[i + 1]) == pytest.approx(low / high, abs=0.08)
-    assert Fingerprinter(1024, most=5)(texts[:1]) == prints[:1]
+    assert [p for t in texts for p in Fingerprinter(1024)([t])] == prints
+
+
+def test_distinct_words_of_odd_texts():
+    texts = ["", "Éa b b  Éa\tÉa", " \n", "w " * 30_000, "x" * 600_000 + " y", "B b"]
+    words, lengths, counts, bounds = counted_words(texts)
+    for text, a, b in zip(texts, bounds, bounds[1:], strict=False):
+        assert sorted(zip(lengths[a:b], counts[a:b], strict=True)) == sorted((len(w), n) for w, n in Counter(text.split()).items())
+    assert len(set(words.tolist())) == 6  # b stands in two texts
 
 
 def test_neighbours_in_falling_order_of_id(spark):

@@ -11,8 +11,6 @@ from __future__ import annotations
 
 import base64
 import hashlib
-import math
-from collections import Counter
 from collections.abc import Iterator
 
 import numpy as np
@@ -22,14 +20,7 @@ from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from vitalstream.llm.common import read_table, ship_package, stored
-
-
-def _mix(x: np.ndarray) -> np.ndarray:
-    """Scramble 64-bit integers (the splitmix64 finaliser)."""
-    x = (x ^ (x >> np.uint64(30))) * np.uint64(0xBF58476D1CE4E5B9)
-    x = (x ^ (x >> np.uint64(27))) * np.uint64(0x94D049BB133111EB)
-    return x ^ (x >> np.uint64(31))
-
+from vitalstream.llm.shingles import mix, word_hashes
 
 # 65,536 equally likely values of a gamma variable of shape 2 (distribution function 1 - (1 + x) exp(-x)), and their logarithms
 _GRID = np.linspace(0, 40, 400_001)
@@ -37,38 +28,41 @@ _GAMMA = np.interp((np.arange(65_536) + 0.5) / 65_536, 1 - (1 + _GRID) * np.exp(
 _LOG_GAMMA = np.log(_GAMMA)
 
 
-def weighted_words(text: str) -> dict[tuple[str, int], float]:
-    """Words with their counts, and the weight of each.
-
-    Long words say more about a document than short ones, and repeats add
-    less and less: the weight is length x (1 + ln count).
-    """
-    return {item: len(item[0]) * (1 + math.log(item[1])) for item in Counter(text.split()).items()}
+def counted_words(texts: list[str]) -> tuple[np.ndarray, np.ndarray, np.ndarray, np.ndarray]:
+    """Hash, length in characters and count of every text's distinct words, end to end, and where each text's begin."""
+    parts = [t.encode() for t in texts]
+    data = np.frombuffer(b" ".join(parts) + b" ", dtype=np.uint8)
+    starts, ends, hashes = word_hashes(data, fold=False)
+    begins = np.cumsum([0, *[len(p) + 1 for p in parts]])
+    owner = np.repeat(np.arange(len(texts), dtype=np.uint64), np.diff(np.searchsorted(starts, begins)))
+    key = owner << np.uint64(48) | hashes >> np.uint64(16)
+    order = np.argsort(key)
+    key = key[order]
+    first = np.flatnonzero(np.concatenate([[True], key[1:] != key[:-1]])) if len(key) else np.empty(0, np.int64)
+    one = order[first]
+    characters = np.cumsum(data & 0xC0 != 0x80)
+    return (hashes[one], characters[ends[one] - 1] - characters[starts[one]] + 1, np.diff(np.append(first, len(key))),
+            np.searchsorted(owner[one], np.arange(len(texts) + 1, dtype=np.uint64)))
 
 
 class Fingerprinter:
     """Fingerprints of ``samples`` bytes.
 
-    The draws of a counted word are kept for the next document that has it;
-    ``most`` bounds how many are kept.
+    Long words say more about a document than short ones, and repeats add
+    less and less: the weight of a word is length x (1 + ln count).  Words are
+    runs of characters other than ASCII white space.
     """
 
-    def __init__(self, samples: int = 128, most: int = 250_000):
-        self.samples, self.most = samples, most
-        self._keys = _mix(np.arange(1, samples + 1, dtype=np.uint64) * np.uint64(0x9E3779B97F4A7C15))
-        self._forget(0)
-
-    def _forget(self, room: int) -> None:
-        self._row: dict[tuple[str, int], int] = {}
-        self._draws = np.empty((max(room, self.most), self.samples), dtype=np.int32)
+    def __init__(self, samples: int = 128):
+        self.samples = samples
+        self._keys = mix(np.arange(1, samples + 1, dtype=np.uint64) * np.uint64(0x9E3779B97F4A7C15))
 
-    def draw(self, words: list[str], weights: np.ndarray) -> np.ndarray:
-        """For each word and sample a number of which a document takes the smallest.
+    def draw(self, words: np.ndarray, weights: np.ndarray) -> np.ndarray:
+        """For each word (its hash) and sample a number of which a document takes the smallest.
 
         Its upper 24 bits order the draws; the last 8 stand for the word and its level.
         """
-        seed = np.frombuffer(b"".join(hashlib.blake2b(w.encode(), digest_size=8).digest() for w in words), dtype="<u8")
-        bits = (seed[:, None] ^ self._keys) * np.uint64(0xBF58476D1CE4E5B9)
+        bits = (words[:, None] ^ self._keys) * np.uint64(0xBF58476D1CE4E5B9)
         bits ^= bits >> np.uint64(32)
         bits *= np.uint64(0x94D049BB133111EB)
         part = bits.view(np.uint16).reshape(*bits.shape, 4)
@@ -80,20 +74,19 @@ class Fingerprinter:
         return order & ~0xFF | code
 
     def __call__(self, texts: list[str]) -> list[bytes]:
-        """The fingerprint of every text; of a text without words it is empty."""
-        documents = [weighted_words(t) for t in texts]
-        every = {item: weight for d in documents for item, weight in d.items()}
-        new = [item for item in every if item not in self._row]
-        if len(self._row) + len(new) > len(self._draws):
-            self._forget(len(every))
-            new = list(every)
-        for at in range(0, len(new), 250):  # small enough for the processor's cache
-            part, start = new[at:at + 250], len(self._row)
-            self._draws[start:start + len(part)] = self.draw([w for w, _ in part], np.array([every[item] for item in part]))
-            self._row.update(zip(part, range(start, start + len(part)), strict=True))
-        place = self._row.__getitem__
-        return [self._draws[np.fromiter(map(place, d), np.int64, len(d))].min(axis=0).astype(np.uint8).tobytes() if d else b""
-                for d in documents]
+        """The fingerprint of every text; of a text without words it is empty.
+
+        A word that several texts hold equally often is drawn once for all of them.
+        """
+        words, lengths, counts, bounds = counted_words(texts)
+        _, one, place = np.unique(mix(words + counts.astype(np.uint64) * np.uint64(0xD6E8FEB86659FD93)),
+                                  return_index=True, return_inverse=True)
+        weights = lengths[one] * (1 + np.log(counts[one]))
+        draws = np.empty((len(one), self.samples), dtype=np.int32)
+        for at in range(0, len(one), 250):  # small enough for the processor's cache
+            draws[at:at + 250] = self.draw(words[one[at:at + 250]], weights[at:at + 250])
+        least = lambda rows: np.min([draws.take(rows[i:i + 10_000], axis=0).min(axis=0) for i in range(0, len(rows), 10_000)], axis=0)
+        return [least(place[a:b]).astype(np.uint8).tobytes() if a < b else b"" for a, b in zip(bounds, bounds[1:], strict=False)]
 
 
 def likeness(a: bytes, b: bytes) -> float:
@@ -117,12 +110,10 @@ _RESULT = ("doc_id {id}, n_chars long, edited_sha256 string, fingerprint string,
            "near_edited double, near_next double")
 
 
-def _rows(ids: list, texts: list[str], following: list[str], prints: list[bytes], next_prints: list[bytes],
-          fingerprint: Fingerprinter, id_type: pa.DataType) -> list[pa.Array]:
-    edited = [half_replaced(a, b) for a, b in zip(texts, following, strict=True)]
-    changed = fingerprint(edited)
+def _rows(ids: pa.Array, texts: list[str], edited: list[str], prints: list[bytes], changed: list[bytes],
+          next_prints: list[bytes]) -> list[pa.Array]:
     text_of = lambda p: base64.b64encode(p).decode()
-    return [pa.array(ids, id_type), pa.array([len(t) for t in texts], pa.int64()),
+    return [ids, pa.array([len(t) for t in texts], pa.int64()),
             pa.array([hashlib.sha256(t.encode()).hexdigest() for t in edited], pa.string()),
             pa.array(map(text_of, prints), pa.string()), pa.array(map(text_of, changed), pa.string()),
             pa.array(map(likeness, prints, changed), pa.float64()), pa.array(map(likeness, prints, next_prints), pa.float64())]
@@ -154,12 +145,15 @@ def edit_sensitivity(docs: DataFrame, samples: int = 128) -> DataFrame:
             for at in range(0, batch.num_rows, 200):
                 part = batch.slice(at, 200)
                 new = part.column(1).to_pylist()
-                ids, texts, prints = ids + part.column(0).to_pylist(), texts + new, prints + fingerprint(new)
+                ids, texts = ids + part.column(0).to_pylist(), texts + new
+                edited = list(map(half_replaced, texts, texts[1:]))
+                found = fingerprint(new + edited)  # together, as an edited text shares its words
+                prints, changed = prints + found[:len(new)], found[len(new):]
                 if first is None:
                     yield end(part.column(0).type, ids[0], texts[0])
                     first = part.column(0).type
                 if len(ids) > 1:
-                    done = _rows(ids[:-1], texts[:-1], texts[1:], prints[:-1], prints[1:], fingerprint, first)
+                    done = _rows(pa.array(ids[:-1], first), texts[:-1], edited, prints[:-1], changed, prints[1:])
                     n = len(ids) - 1
                     yield pa.RecordBatch.from_arrays([*done, pa.nulls(n, pa.int32()), pa.nulls(n, pa.string())],
                                                      [*names, "part", "end_text"])
@@ -170,9 +164,9 @@ def edit_sensitivity(docs: DataFrame, samples: int = 128) -> DataFrame:
     def across(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         fingerprint = Fingerprinter(samples)
         for b in batches:
-            ids, texts, following = (c.to_pylist() for c in b.columns)
-            yield pa.RecordBatch.from_arrays(_rows(ids, texts, following, fingerprint(texts), fingerprint(following),
-                                                   fingerprint, b.column(0).type), names)
+            texts, following = (c.to_pylist() for c in b.columns[1:])
+            edited = list(map(half_replaced, texts, following))
+            yield pa.RecordBatch.from_arrays(_rows(b.column(0), texts, edited, *map(fingerprint, (texts, edited, following))), names)
 
     result = _RESULT.format(id=id_type)
     dealt = rows.repartitionByRange(*order).sortWithinPartitions(*order)

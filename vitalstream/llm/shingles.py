@@ -7,7 +7,8 @@ import pyarrow as pa
 
 _RANDOM = np.random.default_rng(11)
 _BYTE = _RANDOM.integers(1, 2**63, 256, dtype=np.uint64)
-_BYTE[65:91] = _BYTE[97:123]  # A-Z count as a-z
+_FOLDED = _BYTE.copy()
+_FOLDED[65:91] = _BYTE[97:123]  # A-Z count as a-z
 _SPACE = np.zeros(256, dtype=bool)
 _SPACE[[9, 10, 11, 12, 13, 32]] = True
 _BASE, _NEXT = 0x9E3779B97F4A7C15, np.uint64(0xD6E8FEB86659FD93)
@@ -32,8 +33,8 @@ _PIECE = 2**18
 _POWER, _INVERSE = _powers(_BASE, _PIECE + 1), _powers(_BACK, _PIECE + 1)
 
 
-def _piece_hashes(data: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
-    """Start and hash of every word in a run of bytes.
+def _piece_hashes(data: np.ndarray, values: np.ndarray) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
+    """Start, end and hash of every word in a run of bytes.
 
     Differences of a running polynomial sum give the sum over a word; dividing
     by the power at its start (multiplying by the inverse) makes it the same
@@ -44,23 +45,26 @@ def _piece_hashes(data: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
     starts, ends = edge[::2], edge[1::2]
     n = len(data) + 1
     power, inverse = (_POWER, _INVERSE) if n <= len(_POWER) else (_powers(_BASE, n), _powers(_BACK, n))
-    total = np.concatenate([np.zeros(1, np.uint64), np.cumsum(_BYTE[data] * power[:n - 1], dtype=np.uint64)])
-    return starts, mix((total[ends] - total[starts]) * inverse[starts])
+    total = np.concatenate([np.zeros(1, np.uint64), np.cumsum(values[data] * power[:n - 1], dtype=np.uint64)])
+    return starts, ends, mix((total[ends] - total[starts]) * inverse[starts])
 
 
-def _word_hashes(data: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
-    """Start and hash of every word, taken in pieces that end at white space, so that memory stays small."""
-    at, starts, words = 0, [np.empty(0, np.int64)], [np.empty(0, np.uint64)]
+def word_hashes(data: np.ndarray, fold: bool = True) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
+    """Start, end and hash of every word; with ``fold``, A-Z count as a-z.
+
+    Works in pieces that end at white space, so that memory stays small.
+    """
+    at, found = 0, [(np.empty(0, np.int64), np.empty(0, np.int64), np.empty(0, np.uint64))]
     while at < len(data):
         size = _PIECE
         while at + size < len(data) and not len(gaps := np.flatnonzero(_SPACE[data[at:at + size]])):
             size *= 2  # a word longer than a piece
         end = at + int(gaps[-1]) + 1 if at + size < len(data) else len(data)
-        own, hashes = _piece_hashes(data[at:end])
-        starts.append(own + at)
-        words.append(hashes)
+        starts, ends, hashes = _piece_hashes(data[at:end], _FOLDED if fold else _BYTE)
+        found.append((starts + at, ends + at, hashes))
         at = end
-    return np.concatenate(starts), np.concatenate(words)
+    starts, ends, hashes = (np.concatenate(part) for part in zip(*found, strict=True))
+    return starts, ends, hashes
 
 
 def shingle_sets(texts: pa.Array, size: int = 5) -> tuple[np.ndarray, np.ndarray]:
@@ -75,7 +79,7 @@ def shingle_sets(texts: pa.Array, size: int = 5) -> tuple[np.ndarray, np.ndarray
     joined = b" ".join(texts.to_pylist()) + b" "
     lengths = np.diff(np.frombuffer(texts.buffers()[1], dtype=np.int64)[texts.offset:texts.offset + len(texts) + 1])
     bounds = np.concatenate([[0], np.cumsum(lengths + 1)])
-    starts, words = _word_hashes(np.frombuffer(joined, dtype=np.uint8))
+    starts, _, words = word_hashes(np.frombuffer(joined, dtype=np.uint8))
     first = np.searchsorted(starts, bounds)
     counts = np.diff(first)
     sets = []
