@@ -4,8 +4,9 @@ Each document's shingle set gets a signature of 16-bit minimum hashes, cut
 into chunks.  Signatures that differ in few places must, by the pigeonhole
 principle, have a chunk with at most one difference; leaving out each place of
 a chunk in turn gives keys of which such signatures share one.  Sets that share
-keys, directly or through others, form families, and within a family all
-pairs are compared on their full sets, block by block.
+keys, directly or through others, form families, whose full sets are compared.
+A large family is first compared in blocks that all hold its first set; after
+that only the sets that have no link to the first one meet the other blocks.
 """
 
 from __future__ import annotations
@@ -59,9 +60,11 @@ def _signed(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
                 ["doc_id", "row_id", "n_shingles", "set_id", "keys"])
 
 
-def similar_sets(sets: list[np.ndarray]) -> np.ndarray:
+def similar_sets(sets: list[np.ndarray], compared: np.ndarray) -> np.ndarray:
     """For every set the smallest position it is linked to, directly or through others, in this list.
 
+    Only the sets marked in ``compared`` are compared with all others.
+
     Counts common members by going through the sets that hold each member,
     so sets with nothing in common cost nothing.
     """
@@ -70,7 +73,8 @@ def similar_sets(sets: list[np.ndarray]) -> np.ndarray:
     owner = np.repeat(np.arange(len(sets)), sizes)
     holders, first = owner[np.argsort(code, kind="stable")], np.concatenate([[0], np.cumsum(np.bincount(code))])
     label, ends = np.arange(len(sets)), np.cumsum(sizes)
-    for i, (end, size) in enumerate(zip(ends, sizes, strict=True)):
+    for i in np.flatnonzero(compared):
+        end, size = ends[i], sizes[i]
         own = code[end - size:end]
         counts = first[own + 1] - first[own]
         at = np.repeat(first[own] - np.concatenate([[0], np.cumsum(counts)[:-1]]), counts) + np.arange(counts.sum())
@@ -85,11 +89,21 @@ def similar_sets(sets: list[np.ndarray]) -> np.ndarray:
 def _compare(group: pa.Table) -> pa.Table:
     """``a, b``: every set that is linked to an earlier one of this group, and the first that it leads to."""
     ids = group["set_id"].to_numpy()
-    flat, bounds = shingle_sets(group["text"].combine_chunks())
-    label = similar_sets([flat[a:b] for a, b in zip(bounds, bounds[1:], strict=False)])
+    label = similar_sets([np.frombuffer(m, np.uint64) for m in group["members"].to_pylist()],
+                         group["compared"].to_numpy(zero_copy_only=False))
     return pa.table({"a": ids, "b": ids[label]}).filter(pa.array(label != np.arange(len(label))))
 
 
+def _members(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+    """``set_id, family, members`` from ``set_id, family, text``."""
+    for batch in batches:
+        for at in range(0, batch.num_rows, 500):
+            part = batch.slice(at, 500)
+            flat, bounds = shingle_sets(part.column(2))
+            sets = [flat[a:b].tobytes() for a, b in zip(bounds, bounds[1:], strict=False)]
+            yield pa.RecordBatch.from_arrays([part.column(0), part.column(1), pa.array(sets, pa.binary())], ["set_id", "family", "members"])
+
+
 def _families(signed: DataFrame, sets: DataFrame) -> DataFrame:
     """``set_id, family, n_shingles, row_id`` for every set that shares a key with another."""
     keyed = signed.where("n_shingles > 0").select("set_id", F.explode("keys").alias("key"))
@@ -102,20 +116,44 @@ def _families(signed: DataFrame, sets: DataFrame) -> DataFrame:
 
 def _linked_sets(rows: DataFrame, member: DataFrame, block: int) -> DataFrame:
     """``a, b``: links that join every group of similar sets."""
-    totals = member.groupBy("family").agg(F.sum("n_shingles").alias("total"))
-    small = max(1, (totals.where(F.col("total") <= block).agg(F.sum("total")).first()[0] or 0) // block)
-    # families that fit one block travel together; others are cut, and every block meets every other
-    plan = totals.withColumn("blocks", F.ceil(F.col("total") / block).cast("int"))
-    own = F.pmod(F.xxhash64("set_id"), F.col("blocks")).cast("int")
-    places = F.when(F.col("blocks") == 1, F.array(F.struct(F.pmod(F.xxhash64("family"), F.lit(small)).alias("group"),
-                                                           F.lit(-1).alias("i"), F.lit(-1).alias("j")))).otherwise(
-        F.transform(F.sequence(F.lit(0), F.col("blocks") - 1), lambda other: F.struct(
-            F.col("family").alias("group"), F.least(own, other).alias("i"), F.greatest(own, other).alias("j"))))
-    wanted = member.join(plan, "family").select("row_id", "set_id", places.alias("places"))
     # most texts belong to no family and stay where they are; of rows that are equal in id and text, one is enough
-    texts = perhaps_in(rows, F.col("row_id"), member, F.col("row_id")).join(wanted, "row_id").dropDuplicates(["row_id"])
-    return texts.select("set_id", "text", F.explode("places").alias("place")).groupBy(
-        "place.group", "place.i", "place.j").applyInArrow(_compare, "a long, b long")
+    texts = perhaps_in(rows, F.col("row_id"), member, F.col("row_id")).join(member, "row_id").dropDuplicates(["row_id"])
+    filled = stored(texts.select("set_id", "family", "text").mapInArrow(_members, "set_id long, family long, members binary"), "members")
+
+    size = lambda total: F.ceil(F.sum(total) / block).cast("int")
+    plan = member.groupBy("family").agg(F.sum("n_shingles").alias("total"), size("n_shingles").alias("blocks"))
+    in_small, n_large = plan.agg(F.sum(F.when(F.col("blocks") == 1, F.col("total"))), F.count_if(F.col("blocks") > 1)).first()
+    small = max(1, (in_small or 0) // block)
+    dealt = lambda n: F.pmod(F.xxhash64("set_id"), n).cast("int")
+    place = lambda i, j: F.struct(F.col("family").alias("group"), i.alias("i"), j.alias("j"))
+    every = lambda n, own: F.transform(F.sequence(F.lit(0), n - 1), own)
+    none = F.lit(-1)
+
+    def compared(placed: DataFrame) -> DataFrame:
+        return placed.select("set_id", "members", "compared", F.explode("places").alias("place")).groupBy(
+            "place.group", "place.i", "place.j").applyInArrow(_compare, "a long, b long")
+
+    # families that fit one block travel together; the first set of a larger one goes to all its blocks
+    together = F.array(F.struct(F.pmod(F.xxhash64("family"), F.lit(small)).alias("group"), none.alias("i"), none.alias("j")))
+    blocks = F.col("blocks")
+    near = stored(compared(filled.join(plan, "family").withColumn("compared", F.lit(True)).withColumn(
+        "places", F.when(blocks == 1, together).when(F.col("set_id") == F.col("family"), every(blocks, lambda j: place(none, j)))
+        .otherwise(F.array(place(none, dealt(blocks)))))), "near")
+
+    if not n_large:
+        return near
+    # two sets that both lead to the first one need no comparison; every other pair of blocks' sets has one that doesn't
+    large = member.join(plan.where("blocks > 1"), "family")
+    apart = stored(large.join(connected_components(near), F.col("set_id") == F.col("node"), "left").where(
+        "set_id <> family and not component <=> family").select(F.col("set_id").alias("apart"), "family", "n_shingles"), "apart")
+    rest = plan.join(apart.groupBy("family").agg(size("n_shingles").alias("parts")), "family")
+    alone = F.col("apart").isNotNull()
+    far = compared(filled.join(rest, "family").join(apart.select("apart"), F.col("set_id") == F.col("apart"), "left").select(
+        "set_id", "members", alone.alias("compared"), F.array_union(
+            every(F.col("parts"), lambda i: place(i, dealt(blocks))),
+            F.when(alone, every(blocks, lambda j: place(dealt(F.col("parts")), j))).otherwise(
+                F.array(place(F.lit(0), dealt(blocks))))).alias("places")))
+    return near.unionByName(far)
 
 
 def near_duplicate_groups(docs: DataFrame, block: int = 400_000) -> DataFrame:
