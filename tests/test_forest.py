@@ -2,6 +2,8 @@
 
 from __future__ import annotations
 
+import tracemalloc
+
 import numpy as np
 import pytest
 from pyspark.sql import functions as F
@@ -56,6 +58,20 @@ def test_walk_matches_direct_traversal(spark):
     assert forest.depth == 2 and forest.tree_depths() == [(0, 1), (1, 2)]
 
 
+def test_scoring_holds_positions_of_one_tree_at_a_time(spark):
+    trees, rows = 200, 5_000
+    nodes = [(t, *n[1:]) for t in range(trees) for n in toy_nodes() if n[0] == 1]
+    forest = NodeForest(spark, spark.createDataFrame(nodes, NODE_SCHEMA))
+    X = np.random.default_rng(5).uniform(0, 12, (rows, 2))
+    X[::7, 0] = np.nan
+    tracemalloc.start()
+    got = probabilities(X, forest.packed)
+    peak = tracemalloc.get_traced_memory()[1]
+    tracemalloc.stop()
+    assert peak < trees * rows * 8 / 4
+    assert np.allclose(got, [brute(x, toy_nodes()[3:]) for x in X], rtol=0, atol=1e-12)
+
+
 def test_scores_in_spark_equal_and_partition_free(spark):
     nodes = toy_nodes()
     forest = NodeForest(spark, spark.createDataFrame(nodes, NODE_SCHEMA))
