@@ -10,6 +10,7 @@ from vitalstream.operators.messages import decode_predictions
 from vitalstream.operators.recent import last_n, latest_per_key
 from vitalstream.plans import streams as S
 from vitalstream.plans.common import forest_of, inputs, predictions, spec_of
+from vitalstream.sources import fs
 from vitalstream.sources.transport import Transport, land, publish, read_batch
 from vitalstream.streaming.scoring import score_records, scored_columns
 
@@ -45,6 +46,15 @@ def test_stream_scoring_equals_batch_and_restart_adds_nothing(spark, scratch):
                      ["partition", "offset"]).where(F.col("p") != F.col("death_probability")).count() == 0
 
 
+def test_latency_run_reads_a_backlog_in_bounded_micro_batches(spark, scratch):
+    d = data_dir("sf0.001")
+    spec, forest, recs = spec_of(spark, d), forest_of(spark, d), inputs(spark, d)
+    t = _land_chunks(recs, f"{scratch}/in", "clinical_input", 3)
+    rows = S.scoring_latency(spark, t, forest, spec, f"{scratch}/run", max_per_trigger=1)
+    assert rows.count() == score_records(recs, spec, forest).count()
+    assert len(fs.list_dirs(spark, f"{scratch}/run/scored")) == 3
+
+
 def test_last_n_snapshot_equals_batch(spark, scratch):
     d = data_dir("odd")
     preds = predictions(spark, d)
