@@ -4,6 +4,9 @@ import random
 import re
 from collections import Counter, defaultdict
 
+import numpy as np
+
+from vitalstream.llm import phrases
 from vitalstream.llm.phrases import collocations
 
 
@@ -43,5 +46,22 @@ def test_equals_plain_counting(spark):
         assert found == plain(rows, least, top)
 
 
+def test_rare_phrases_let_through_are_dropped(spark, monkeypatch):
+    rows = made_up(200, 2)
+    monkeypatch.setattr(phrases, "_bitmap", lambda frequent: np.full(phrases._SLOTS // 8, 255, np.uint8))
+    table = spark.createDataFrame(rows, "text string, lang string")
+    assert sorted(map(tuple, collocations(table, least=8, top=50).collect())) == plain(rows, 8, 50)
+
+
+def test_next_length_shuffles_nothing(spark):
+    relation = phrases.word_occurrences(spark.createDataFrame([("a b. b a b c", "en"), ("a b", "fr")], "text string, lang string"))
+    frequent = spark.createDataFrame([("en", "a"), ("en", "b")], "lang string, phrase string")
+    longer = phrases._longer(relation, frequent)
+    plan = longer._jdf.queryExecution().executedPlan().toString()
+    assert "Exchange" not in plan and "Join" not in plan
+    found = {(row.lang, phrase): n for row in longer.collect() for phrase, n in zip(row.phrases, row.counts, strict=True)}
+    assert found == {("en", "a b"): 2, ("en", "b a"): 1}
+
+
 def test_empty_table(spark):
     assert collocations(spark.createDataFrame([], "text string, lang string")).count() == 0

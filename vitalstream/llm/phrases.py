@@ -5,22 +5,28 @@ relation lists, in order, the places where frequent phrases of one length
 start.  It is stored, joined with itself where one occurrence starts right
 after another in the same piece, and the longer phrases so found are counted
 over the whole corpus.  A semi-join leaves the frequent ones for the next length.
-
-A row of a relation is a block: a megabyte or two of texts in one language, with
-the block's phrases and, for each occurrence, the number of its phrase and the
-distance from the place before it.  Only each block's distinct phrases are
-shuffled for counting, so a phrase that stands everywhere is no burden.
+It looks phrases up in a bitmap of fixed size, so nothing is shuffled for it; a
+rare phrase let through by chance only makes longer ones that are rare too, and
+the exact counts drop those.
+
+A row of a relation is a block: half a megabyte or more of texts in one language,
+with the block's phrases and, for each occurrence, the number of its phrase and a byte
+that says whether it starts one word after the occurrence before it.  Only each
+block's distinct phrases are shuffled for counting, so a phrase that stands
+everywhere is no burden.
 """
 
 from __future__ import annotations
 
+import zlib
 from collections.abc import Iterator
+from contextlib import contextmanager, nullcontext
 from functools import reduce
 
 import numpy as np
 import pyarrow as pa
 import pyarrow.compute as pc
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from vitalstream.llm.common import read_table, ship_package, stored
@@ -30,20 +36,20 @@ from vitalstream.sources.fs import delete_made
 LONGEST = 5
 # Capitals in lower case, one sign for all that ends a piece, and one space.
 _SIGNS = bytes.maketrans(b"ABCDEFGHIJKLMNOPQRSTUVWXYZ,;:!?\n\x0b\x0c\r\t", b"abcdefghijklmnopqrstuvwxyz......... ")
-_RELATION = "lang string, phrases array<string>, counts array<long>, numbers binary, steps binary"
-#: Frequent phrases are first looked up by a hash with so many values, a table of fixed size.
-_SLOTS = 2**20
+_RELATION = "lang string, phrases array<string>, counts array<int>, numbers binary, steps binary"
+#: Bits of the bitmap in which frequent phrases are looked up by a hash.
+_SLOTS = 2**26
 
 
 def _row(lang: str, phrases: pa.Array, counts: np.ndarray, numbers: np.ndarray, places: np.ndarray) -> pa.RecordBatch:
-    """One block, with the occurrences' places as distances from one to the next."""
+    """One block.  Of the distance from one occurrence to the next, only 1 and "more" (2) are told apart."""
     def whole(values: pa.Array) -> pa.Array:
         return pa.ListArray.from_arrays(pa.array([0, len(values)], pa.int32()), values)
 
-    steps = np.diff(places, prepend=0)
+    steps = np.minimum(np.diff(places, prepend=0), 2)
     return pa.RecordBatch.from_arrays(
-        [pa.array([lang]), whole(phrases), whole(pa.array(counts, pa.int64())),
-         pa.array([numbers.astype(np.int32).tobytes()]), pa.array([steps.astype(np.int32).tobytes()])],
+        [pa.array([lang]), whole(phrases), whole(pa.array(counts, pa.int32())),
+         pa.array([zlib.compress(numbers.astype(np.int32), 1)]), pa.array([zlib.compress(steps.astype(np.uint8), 1)])],
         ["lang", "phrases", "counts", "numbers", "steps"])
 
 
@@ -59,7 +65,7 @@ def _words(lang: str, texts: list[bytes]) -> pa.RecordBatch:
     return _row(lang, words, np.bincount(numbers, minlength=len(words)), numbers, places)
 
 
-def word_occurrences(texts: DataFrame, block_size: int = 1_500_000) -> DataFrame:
+def word_occurrences(texts: DataFrame, block_size: int = 500_000) -> DataFrame:
     """The relation of single words, from ``text`` and ``lang`` (null: ``und``)."""
     def blocks(it: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         waiting: dict[str, list[bytes]] = {}
@@ -78,24 +84,60 @@ def word_occurrences(texts: DataFrame, block_size: int = 1_500_000) -> DataFrame
     return rows.mapInArrow(blocks, _RELATION)
 
 
-def _longer(it: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+def _slot(lang: Column | str, phrase: Column | str) -> Column:
+    """Which bit, from 1 to ``_SLOTS``, stands for a phrase."""
+    return (F.pmod(F.xxhash64(lang, phrase), F.lit(_SLOTS)) + 1).cast("int")
+
+
+def _bitmap(frequent: DataFrame) -> np.ndarray:
+    """The slots of all ``frequent`` phrases, eight to a byte."""
+    slot = _slot("lang", "phrase")
+    parts = frequent.groupBy(F.bitmap_bucket_number(slot).alias("part")).agg(F.bitmap_construct_agg(F.bitmap_bit_position(slot)).alias("bits"))
+    bitmap = np.zeros((_SLOTS // 2**15, 2**12), np.uint8)
+    for part, bits in parts.toLocalIterator():
+        bitmap[part - 1] = np.frombuffer(bits, np.uint8)
+    return bitmap.ravel()
+
+
+def _longer(relation: DataFrame, frequent: DataFrame) -> DataFrame:
     """Join each block with itself: an occurrence of a frequent phrase, and one that starts a word later."""
-    for batch in it:
-        for i in range(len(batch)):
-            lang, numbers, steps, frequent = (batch.column(c)[i] for c in ("lang", "numbers", "steps", "frequent"))
-            numbers, steps = (np.frombuffer(part.as_py(), np.int32) for part in (numbers, steps))
-            known, phrases = frequent.values.field("number").to_numpy(), frequent.values.field("phrase")
-            among = np.full(max(numbers.max(initial=0), known.max()) + 1, -1)
-            among[known] = np.arange(len(known))
-            numbers = among[numbers]
-            here = numbers >= 0
-            places, numbers = np.cumsum(steps)[here], numbers[here]
-            follows = np.flatnonzero(np.diff(places) == 1)
-            pairs, longer, counts = np.unique(numbers[follows] * len(known) + numbers[follows + 1], return_inverse=True, return_counts=True)
-            first, second = np.divmod(pairs, len(known))
-            last = pc.replace_substring_regex(phrases, r"(?s)^.* ", "")
-            yield _row(lang.as_py(), pc.binary_join_element_wise(phrases.take(pa.array(first)), last.take(pa.array(second)), " "),
-                       counts, longer, places[follows])
+    bitmap = relation.sparkSession.sparkContext.broadcast(_bitmap(frequent))
+
+    def joined(it: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        for batch in it:
+            for lang, phrases, slots, numbers, steps in zip(*batch.columns, strict=True):
+                slots = slots.values.to_numpy() - 1
+                likely = np.flatnonzero(bitmap.value[slots >> 3] >> (slots & 7) & 1)
+                among = np.full(len(slots), -1)
+                among[likely] = np.arange(len(likely))
+                numbers = among[np.frombuffer(zlib.decompress(numbers.as_py()), np.int32)]
+                here = numbers >= 0
+                steps = np.frombuffer(zlib.decompress(steps.as_py()), np.uint8)
+                places, numbers = np.cumsum(steps, dtype=np.int64)[here], numbers[here]
+                follows = np.flatnonzero(np.diff(places) == 1)
+                if not len(follows):
+                    continue
+                pairs, longer, counts = np.unique(numbers[follows] * len(likely) + numbers[follows + 1], return_inverse=True, return_counts=True)
+                first, second = np.divmod(pairs, len(likely))
+                phrases = phrases.values.take(pa.array(likely))
+                last = pc.replace_substring_regex(phrases, r"(?s)^.* ", "")
+                yield _row(lang.as_py(), pc.binary_join_element_wise(phrases.take(pa.array(first)), last.take(pa.array(second)), " "),
+                           counts, longer, places[follows])
+
+    slots = F.transform("phrases", lambda phrase: _slot("lang", phrase))
+    return relation.select("lang", "phrases", slots, "numbers", "steps").mapInArrow(joined, _RELATION)
+
+
+@contextmanager
+def _block_by_block(spark: SparkSession) -> Iterator[None]:
+    """Hand tasks one block at a time, so that their memory does not grow with the partitions."""
+    setting = "spark.sql.execution.arrow.maxRecordsPerBatch"
+    before = spark.conf.get(setting)
+    spark.conf.set(setting, "1")
+    try:
+        yield
+    finally:
+        spark.conf.set(setting, before)
 
 
 def frequent_phrases(texts: DataFrame, least: int = 100, longest: int = LONGEST) -> tuple[DataFrame, DataFrame]:
@@ -106,28 +148,26 @@ def frequent_phrases(texts: DataFrame, least: int = 100, longest: int = LONGEST)
     relation, found, words, before = word_occurrences(texts), [], None, None
     for size in range(1, longest + 1):
         path = f"{work_dir(spark, f'phrases-{size}')}/relation"
-        relation.withColumn("block", F.monotonically_increasing_id()).write.parquet(path)
-        relation = spark.read.parquet(path)
+        with _block_by_block(spark) if size > 1 else nullcontext():
+            relation.write.parquet(path)
+        relation = spark.read.schema(_RELATION).parquet(path)
         if before:
             delete_made(spark, before)
         before = path
-        groups = relation.select("block", "lang", F.posexplode(F.arrays_zip("phrases", "counts")).alias("number", "group")) \
-            .select("block", "lang", "number", F.col("group.phrases").alias("phrase"), F.col("group.counts").alias("n"))
+        groups = relation.select("lang", F.explode(F.arrays_zip("phrases", "counts")).alias("group")) \
+            .select("lang", F.col("group.phrases").alias("phrase"), F.col("group.counts").alias("n"))
         if size == 1:
             words = stored(groups.groupBy("lang").agg(F.sum("n").alias("n")), "words")
         frequent = stored(groups.groupBy("lang", "phrase").agg(F.sum("n").alias("a")).where(F.col("a") >= least)
                           .select("lang", "phrase", F.lit(size).alias("size"), "a"), f"frequent-{size}")
         found.append(frequent)
         if size < longest:
-            slot = F.pmod(F.xxhash64("lang", "phrase"), F.lit(_SLOTS)).alias("slot")
-            likely = groups.select("*", slot).join(F.broadcast(frequent.select(slot).distinct()), "slot", "left_semi")
-            kept = likely.join(frequent, ["lang", "phrase"], "left_semi").groupBy("block").agg(F.collect_list(F.struct("number", "phrase")).alias("frequent"))
-            relation = relation.select("block", "lang", "numbers", "steps").join(kept, "block").drop("block").mapInArrow(_longer, _RELATION)
+            relation = _longer(relation, frequent)
     delete_made(spark, before)
     return reduce(DataFrame.unionByName, found), words
 
 
-def _part(start, size) -> F.Column:
+def _part(start, size) -> Column:
     return F.array_join(F.slice("words", start, size), " ")
 
 
